@@ -36,3 +36,198 @@ def _feature_table(applicants: str, with_label: bool) -> str:
 APPLICANT_FEATURE_TABLE_SQL = _feature_table("application_train", True)
 # The same features for the scoring applicants, without a label.
 SCORING_FEATURE_TABLE_SQL = _feature_table("application_test", False)
+
+
+# ------------------------------------------------ per-column reference SQL
+# Built from the declared column lists, so they stay in step with the schemas.
+
+def _is_nan(c: str) -> str:
+    # DuckDB folds isnan() on Parquet columns from statistics in some plans; text is reliable.
+    return f"(CAST({c} AS VARCHAR) = 'nan')"
+
+
+def _app_view(table: str = "application_train") -> str:
+    """Application rows with NaN read as null in every double column."""
+    from riskroll.sources.schemas import table_schema
+
+    doubles = [f.name for f in table_schema(table).fields if f.dataType.simpleString() == "double"]
+    repl = ", ".join(f"CASE WHEN {_is_nan(c)} THEN NULL ELSE {c} END AS {c}" for c in doubles)
+    return f"(SELECT * REPLACE ({repl}) FROM {table})"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _column_null_counts() -> str:
+    from riskroll.sources.schemas import SOURCE_TABLES, table_schema
+
+    parts = []
+    for t in SOURCE_TABLES:
+        for f in table_schema(t).fields:
+            miss = (f"{f.name} IS NULL OR {_is_nan(f.name)}" if f.dataType.simpleString() == "double"
+                    else f"{f.name} IS NULL")
+            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+                         f"count(*) FILTER (WHERE {miss}) AS n_null, "
+                         f"(count(*) FILTER (WHERE {miss})) / count(*) AS null_share FROM {t}")
+    return _union(parts)
+
+
+def _numeric_profile() -> str:
+    from riskroll.sources.schemas import NUMERICS
+
+    parts = [f"SELECT '{c}' AS column_name, count({c}) AS n_values, count(*) - count({c}) AS n_null, "
+             f"avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min, "
+             f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+             f"quantile_cont({c}, 0.75) AS q3, max({c}) AS max FROM a" for c in NUMERICS]
+    return f"WITH a AS {_app_view()}\n" + _union(parts)
+
+
+def _box_statistics() -> str:
+    from riskroll.sources.schemas import NUMERICS
+
+    parts = []
+    for c in NUMERICS:
+        parts.append(
+            f"SELECT '{c}' AS column_name, q.q1, q.median, q.q3, "
+            f"(SELECT min({c}) FROM a WHERE {c} >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low, "
+            f"(SELECT max({c}) FROM a WHERE {c} <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high, "
+            f"(SELECT count(*) FROM a WHERE {c} < q.q1 - 1.5 * (q.q3 - q.q1) "
+            f"OR {c} > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers "
+            f"FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+            f"quantile_cont({c}, 0.75) AS q3 FROM a) q")
+    return f"WITH a AS {_app_view()}\n" + _union(parts)
+
+
+def _numeric_histogram(bins: int = 30) -> str:
+    from riskroll.sources.schemas import NUMERICS
+
+    parts = []
+    for c in NUMERICS:
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(g.bin AS INTEGER) AS bin, "
+            f"r.lo + g.bin * (r.hi - r.lo) / {bins} AS lower, "
+            f"r.lo + (g.bin + 1) * (r.hi - r.lo) / {bins} AS upper, "
+            f"(SELECT count(*) FROM a WHERE {c} >= r.lo + g.bin * (r.hi - r.lo) / {bins} AND "
+            f"({c} < r.lo + (g.bin + 1) * (r.hi - r.lo) / {bins} OR g.bin = {bins - 1})) AS n_rows "
+            f"FROM (SELECT CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS lo, "
+            f"CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END AS hi FROM a "
+            f"HAVING count({c}) > 0) r, (SELECT range AS bin FROM range({bins})) g")
+    return f"WITH a AS {_app_view()}\n" + _union(parts)
+
+
+def _nominal_profile() -> str:
+    from riskroll.sources.schemas import STRING_NOMINALS
+
+    parts = [f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows, "
+             f"count(*) / (SELECT count(*) FROM application_train) AS share, "
+             f"(SELECT count(DISTINCT {c}) FROM application_train) AS n_distinct, "
+             f"(SELECT count(*) - count({c}) FROM application_train) AS n_null "
+             f"FROM application_train GROUP BY {c}" for c in STRING_NOMINALS]
+    return _union(parts)
+
+
+def _default_rate_by_category() -> str:
+    from riskroll.sources.schemas import STRING_NOMINALS
+
+    parts = [f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows, "
+             f"count(*) FILTER (WHERE TARGET = 1) AS n_default, "
+             f"(count(*) FILTER (WHERE TARGET = 1)) / count(*) AS default_rate "
+             f"FROM application_train GROUP BY {c}" for c in STRING_NOMINALS]
+    return _union(parts)
+
+
+def _category_label_clean() -> str:
+    from riskroll.sources.schemas import STRING_NOMINALS
+
+    values = _union([f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM application_train "
+                     f"WHERE {c} IS NOT NULL" for c in STRING_NOMINALS])
+    return ("WITH v AS (\n" + values + "\n), l AS (SELECT column_name, value, "
+            "replace(translate(value, '- ,/:', '__'), '__', '_') AS label FROM v)\n"
+            "SELECT column_name, value, label, column_name || '_' || label AS feature_name, "
+            "count(*) OVER (PARTITION BY column_name, label) > 1 AS collides FROM l")
+
+
+def _missingness_by_family() -> str:
+    from riskroll.sources.schemas import NUMERICS
+
+    import re
+
+    pattern = ("^(EXT_SOURCE_1|EXT_SOURCE_2|EXT_SOURCE_3|TOTALAREA_MODE|YEARS_BEGINEXPLUATATION_"
+               "|(APARTMENTS|BASEMENTAREA|YEARS_BUILD|COMMONAREA|ELEVATORS|ENTRANCES|FLOORSMAX"
+               "|FLOORSMIN|LANDAREA|LIVINGAPARTMENTS|LIVINGAREA|NONLIVINGAPARTMENTS|NONLIVINGAREA)"
+               "_(AVG|MODE|MEDI))")
+    rows = _union([f"SELECT '{c}' AS c, {str(bool(re.match(pattern, c))).lower()} AS fam, "
+                   f"(count(*) - count({c})) > 0.4 * count(*) AS sparse FROM a" for c in NUMERICS])
+    return (f"WITH a AS {_app_view()}, s AS (\n{rows}\n)\n"
+            "SELECT count(*) AS n_numeric, count(*) FILTER (WHERE sparse) AS n_sparse, "
+            "count(*) FILTER (WHERE fam) AS n_family, count(*) FILTER (WHERE fam AND sparse) "
+            "AS n_family_sparse FROM s")
+
+
+def _iqr_cap() -> str:
+    from riskroll.sources.schemas import OUTLIER_CAP_COLUMNS
+
+    fences = ", ".join(f"quantile_cont({c}, 0.25) - 1.5 * (quantile_cont({c}, 0.75) - "
+                       f"quantile_cont({c}, 0.25)) AS lo_{c}, quantile_cont({c}, 0.75) + 1.5 * "
+                       f"(quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS hi_{c}"
+                       for c in OUTLIER_CAP_COLUMNS)
+    capped = ", ".join(f"CASE WHEN a.{c} < f.lo_{c} THEN f.lo_{c} WHEN a.{c} > f.hi_{c} THEN f.hi_{c} "
+                       f"ELSE a.{c} END AS {c}" for c in OUTLIER_CAP_COLUMNS)
+    return (f"WITH a AS {_app_view()}, f AS (SELECT {fences} FROM a)\n"
+            f"SELECT a.SK_ID_CURR, {capped} FROM a, f")
+
+
+# Missing values per column of every source table.
+COLUMN_NULL_COUNTS_SQL = _column_null_counts()
+# Exact-quartile profile of the numeric application columns.
+NUMERIC_PROFILE_SQL = _numeric_profile()
+# Box-plot numbers of the numeric application columns.
+BOX_STATISTICS_SQL = _box_statistics()
+# Thirty-bin histograms of the numeric application columns.
+NUMERIC_HISTOGRAM_SQL = _numeric_histogram()
+# Value frequencies of the string nominal columns.
+NOMINAL_PROFILE_SQL = _nominal_profile()
+# Default rate per value of the string nominal columns.
+DEFAULT_RATE_BY_CATEGORY_SQL = _default_rate_by_category()
+# Safe labels of the string category values.
+CATEGORY_LABEL_CLEAN_SQL = _category_label_clean()
+# Sparse numeric columns overall and in the score and building family.
+MISSINGNESS_BY_FAMILY_SQL = _missingness_by_family()
+# Outlier columns capped to their IQR fences.
+IQR_CAP_SQL = _iqr_cap()
+# Incomes inside their IQR fences.
+IQR_FILTER_SQL = (f"WITH a AS {_app_view()}, f AS (SELECT quantile_cont(AMT_INCOME_TOTAL, 0.25) AS q1, "
+                  "quantile_cont(AMT_INCOME_TOTAL, 0.75) AS q3 FROM a)\n"
+                  "SELECT SK_ID_CURR, AMT_INCOME_TOTAL FROM a, f WHERE AMT_INCOME_TOTAL "
+                  "BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)")
+
+GENERATED = {
+    "applicant_feature_table": APPLICANT_FEATURE_TABLE_SQL,
+    "scoring_feature_table": SCORING_FEATURE_TABLE_SQL,
+    "column_null_counts": COLUMN_NULL_COUNTS_SQL,
+    "numeric_profile": NUMERIC_PROFILE_SQL,
+    "box_statistics": BOX_STATISTICS_SQL,
+    "numeric_histogram": NUMERIC_HISTOGRAM_SQL,
+    "nominal_profile": NOMINAL_PROFILE_SQL,
+    "default_rate_by_category": DEFAULT_RATE_BY_CATEGORY_SQL,
+    "category_label_clean": CATEGORY_LABEL_CLEAN_SQL,
+    "missingness_by_family": MISSINGNESS_BY_FAMILY_SQL,
+    "iqr_cap": IQR_CAP_SQL,
+    "iqr_filter": IQR_FILTER_SQL,
+}
+
+
+def reference(name: str) -> str | None:
+    """The reference SQL of a job, from its file or its generated constant."""
+    if name in GENERATED:
+        return GENERATED[name]
+    if name in available():
+        return load(name)
+    return None
+
+
+def all_reference_sql() -> dict[str, str]:
+    out = {name: load(name) for name in available()}
+    out.update(GENERATED)
+    return out

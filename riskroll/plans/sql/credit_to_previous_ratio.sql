@@ -7,5 +7,5 @@ WITH agg AS (
     GROUP BY SK_ID_CURR
 )
 SELECT t.SK_ID_CURR,
-       CASE WHEN a.mx = 0 OR isnan(t.AMT_CREDIT) THEN NULL ELSE t.AMT_CREDIT / a.mx END AS ratio_max_amt_credit
+       CASE WHEN a.mx = 0 OR (CAST(t.AMT_CREDIT AS VARCHAR) = 'nan') THEN NULL ELSE t.AMT_CREDIT / a.mx END AS ratio_max_amt_credit
 FROM application_train t LEFT JOIN agg a USING (SK_ID_CURR)

@@ -7,11 +7,11 @@ WITH p AS (
                 ELSE DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT END AS delay
     FROM installments_payments
     WHERE SK_ID_PREV IS NOT NULL AND SK_ID_CURR IS NOT NULL AND NUM_INSTALMENT_NUMBER IS NOT NULL
-      AND NUM_INSTALMENT_VERSION IS NOT NULL AND NOT isnan(NUM_INSTALMENT_VERSION)
-      AND DAYS_INSTALMENT IS NOT NULL AND NOT isnan(DAYS_INSTALMENT)
-      AND DAYS_ENTRY_PAYMENT IS NOT NULL AND NOT isnan(DAYS_ENTRY_PAYMENT)
-      AND AMT_INSTALMENT IS NOT NULL AND NOT isnan(AMT_INSTALMENT)
-      AND AMT_PAYMENT IS NOT NULL AND NOT isnan(AMT_PAYMENT)
+      AND NUM_INSTALMENT_VERSION IS NOT NULL AND NOT (CAST(NUM_INSTALMENT_VERSION AS VARCHAR) = 'nan')
+      AND DAYS_INSTALMENT IS NOT NULL AND NOT (CAST(DAYS_INSTALMENT AS VARCHAR) = 'nan')
+      AND DAYS_ENTRY_PAYMENT IS NOT NULL AND NOT (CAST(DAYS_ENTRY_PAYMENT AS VARCHAR) = 'nan')
+      AND AMT_INSTALMENT IS NOT NULL AND NOT (CAST(AMT_INSTALMENT AS VARCHAR) = 'nan')
+      AND AMT_PAYMENT IS NOT NULL AND NOT (CAST(AMT_PAYMENT AS VARCHAR) = 'nan')
 ), agg AS (
     SELECT SK_ID_CURR, avg(delay) AS m,
            avg(CASE WHEN paid - due < -0.001 THEN 1.0 ELSE 0.0 END) AS r

@@ -151,9 +151,17 @@ _TYPE_NAMES = {T.LongType(): "long", T.IntegerType(): "int", T.DoubleType(): "do
                T.StringType(): "string"}
 
 
+_DDL_TYPES = {"long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+              "string": T.StringType()}
+
+
 def table_schema(name: str) -> T.StructType:
-    """The declared Spark schema of a source table."""
-    return T._parse_datatype_string(TABLE_DDL[name])
+    """The declared Spark schema of a source table (no session needed)."""
+    fields = []
+    for part in TABLE_DDL[name].split(","):
+        col, kind = part.split()
+        fields.append(T.StructField(col, _DDL_TYPES[kind], True))
+    return T.StructType(fields)
 
 
 def type_name(data_type: T.DataType) -> str:
