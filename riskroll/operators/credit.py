@@ -250,6 +250,7 @@ def credit_to_previous_ratio(applications: DataFrame, prev: DataFrame,
 def applicant_features(applications: DataFrame, bureau: DataFrame, bureau_balance: DataFrame,
                        prev: DataFrame, pos: DataFrame, payments: DataFrame, *,
                        with_label: bool = True, include_ratio: bool = True,
+                       keep_application_columns: bool = False,
                        params: CreditParams = DEFAULT_PARAMS) -> DataFrame:
     """One row per applicant with the engineered history features.
 
@@ -266,6 +267,8 @@ def applicant_features(applications: DataFrame, bureau: DataFrame, bureau_balanc
          instalment_measures()),
     ]
     spine_cols = [KEY, LABEL] if with_label else [KEY]
+    if keep_application_columns:
+        spine_cols = spine_cols + [c for c in applications.columns if c not in spine_cols]
     spine = applications.select(*spine_cols, F.col("AMT_CREDIT").alias("_amt_credit"))
     out = attach(spine, KEY, blocks)
     cols = [F.col(c) for c in spine_cols] + [F.col(c) for c in HISTORY_FEATURES[:-1]]

@@ -231,3 +231,86 @@ def all_reference_sql() -> dict[str, str]:
     out = {name: load(name) for name in available()}
     out.update(GENERATED)
     return out
+
+
+def _cleaned_app_view(table: str = "application_train") -> str:
+    """Application rows, NaN read as null, employment days clamped to min(0, value)."""
+    return (f"(SELECT * REPLACE (CASE WHEN DAYS_EMPLOYED > 0 THEN 0.0 ELSE DAYS_EMPLOYED END "
+            f"AS DAYS_EMPLOYED) FROM {_app_view(table)})")
+
+
+_FEATURE_NUMERICS = ["cnt_active_loan", "last_days_update", "cnt_active_loan_past_due",
+                     "cnt_closed_loan_past_due", "total_credit_day_overdue",
+                     "max_days_credit_enddate", "min_days_enddate_fact",
+                     "total_amt_credit_sum_debt", "latest_loan_approval",
+                     "ratio_last_appl_to_last_appr", "max_amt_credit", "min_days_last_due",
+                     "cnt_mth_past_due", "mean_day_of_payment_bf_deadline", "ratio_payment_short"]
+
+
+def _pairwise_correlation() -> str:
+    from riskroll.sources.schemas import LISTED_DROPS, application_double_columns
+
+    doubles = [c for c in application_double_columns() if c not in LISTED_DROPS]
+    cols = doubles + _FEATURE_NUMERICS
+    select = ", ".join([f"CAST(a.{c} AS DOUBLE) AS {c}" for c in doubles]
+                       + [f"CAST(f.{c} AS DOUBLE) AS {c}" for c in _FEATURE_NUMERICS])
+    names = ", ".join(f"('{c}')" for c in cols)
+    return (f"WITH f AS (\n{APPLICANT_FEATURE_TABLE_SQL}\n), a AS {_cleaned_app_view()},\n"
+            f"t AS (SELECT a.SK_ID_CURR, {select} FROM a JOIN f USING (SK_ID_CURR)),\n"
+            f"l AS (UNPIVOT t ON {', '.join(cols)} INTO NAME col VALUE v),\n"
+            f"names AS (SELECT * FROM (VALUES {names}) n(col)),\n"
+            "agg AS (SELECT x.col AS col_a, y.col AS col_b, count(*) AS n,\n"
+            "        var_pop(x.v) AS vx, var_pop(y.v) AS vy, corr(x.v, y.v) AS r\n"
+            "        FROM l x JOIN l y USING (SK_ID_CURR) GROUP BY x.col, y.col)\n"
+            "SELECT p.col AS col_a, q.col AS col_b,\n"
+            "       CASE WHEN p.col = q.col THEN 1.0 WHEN coalesce(g.n, 0) < 2 OR g.vx = 0 OR g.vy = 0\n"
+            "            THEN NULL ELSE g.r END AS r, coalesce(g.n, 0) AS n_pairs\n"
+            "FROM names p, names q LEFT JOIN agg g ON g.col_a = p.col AND g.col_b = q.col")
+
+
+def _encoder_vocabulary() -> str:
+    from riskroll.sources.schemas import LISTED_DROPS, STRING_NOMINALS
+
+    cols = [c for c in STRING_NOMINALS if c not in LISTED_DROPS]
+    values = _union([f"SELECT '{c}' AS column_name, {c} AS value FROM application_train" for c in cols])
+    return ("WITH v AS (\n" + values + "\n),\n"
+            "c AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2),\n"
+            "f AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM c\n"
+            "      WHERE n > round_even((SELECT count(*) FROM application_train) * 0.02, 0)),\n"
+            "nf AS (SELECT column_name, count(*) AS n_freq FROM f GROUP BY 1),\n"
+            "nd AS (SELECT column_name, count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END)"
+            " AS n_distinct FROM v GROUP BY 1),\n"
+            "keep AS (SELECT column_name FROM nf WHERE n_freq <> 1)\n"
+            "SELECT f.column_name, f.value,\n"
+            "       CAST(CASE WHEN nf.n_freq = nd.n_distinct THEN f.rk - 1 ELSE f.rk END AS INTEGER) AS position\n"
+            "FROM f JOIN nf USING (column_name) JOIN nd USING (column_name) JOIN keep USING (column_name)\n"
+            "WHERE NOT (nf.n_freq = nd.n_distinct AND f.rk = 1)")
+
+
+def _min_max_scaling() -> str:
+    from riskroll.sources.schemas import LISTED_DROPS, application_double_columns
+
+    cols = [c for c in application_double_columns() if c not in LISTED_DROPS]
+    bounds = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in cols)
+    parts = [f"SELECT s.SK_ID_CURR, s.sample, '{c}' AS column_name, "
+             f"CASE WHEN b.hi_{c} = b.lo_{c} THEN s.{c} - b.lo_{c} "
+             f"ELSE (s.{c} - b.lo_{c}) / (b.hi_{c} - b.lo_{c}) END AS value FROM s, b" for c in cols]
+    return (f"WITH tr AS {_cleaned_app_view()},\n"
+            f"te AS {_cleaned_app_view('application_test')},\n"
+            "s AS (SELECT * EXCLUDE (TARGET), 'train' AS sample FROM tr UNION ALL BY NAME "
+            "SELECT *, 'test' AS sample FROM te),\n"
+            f"b AS (SELECT {bounds} FROM tr)\n" + _union(parts))
+
+
+# Pairwise-complete Pearson r of the 82 numeric training columns.
+PAIRWISE_CORRELATION_SQL = _pairwise_correlation()
+# One-hot vocabulary of the kept string columns.
+ENCODER_VOCABULARY_SQL = _encoder_vocabulary()
+# Training-bound min-max scaling of train and test rows.
+MIN_MAX_SCALING_SQL = _min_max_scaling()
+
+GENERATED.update({
+    "pairwise_correlation": PAIRWISE_CORRELATION_SQL,
+    "encoder_vocabulary": ENCODER_VOCABULARY_SQL,
+    "min_max_scaling": MIN_MAX_SCALING_SQL,
+})
