@@ -67,10 +67,11 @@ def binned_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
                       F.col("P").cast("bigint").alias("n_positive"), auc.alias("auc"))
 
 
-def confusion(df: DataFrame, predicted: Column, label: str) -> DataFrame:
+def confusion(df: DataFrame, predicted: Column, label: str, by: Sequence[str] = ()) -> DataFrame:
     """tn, fp, fn, tp and class-1 accuracy, precision, recall and F1 (0 on an empty denominator)."""
     y = F.col(label)
-    agg = df.agg(F.count_if((predicted == 0) & (y == 0)).alias("tn"),
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    agg = grouped.agg(F.count_if((predicted == 0) & (y == 0)).alias("tn"),
                  F.count_if((predicted == 1) & (y == 0)).alias("fp"),
                  F.count_if((predicted == 0) & (y == 1)).alias("fn"),
                  F.count_if((predicted == 1) & (y == 1)).alias("tp"))
@@ -81,7 +82,7 @@ def confusion(df: DataFrame, predicted: Column, label: str) -> DataFrame:
 
     precision, recall = ratio(tp, tp + fp), ratio(tp, tp + fn)
     return agg.select(
-        "tn", "fp", "fn", "tp", ratio(tp + tn, tp + tn + fp + fn).alias("accuracy"),
+        *by, "tn", "fp", "fn", "tp", ratio(tp + tn, tp + tn + fp + fn).alias("accuracy"),
         precision.alias("precision"), recall.alias("recall"),
         ratio(2 * precision * recall, precision + recall).alias("f1"))
 

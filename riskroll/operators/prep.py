@@ -228,3 +228,19 @@ def encoder_vocabulary(df: DataFrame, columns: Sequence[str], threshold: float |
         n_distinct = distinct[c] if distinct[c] is not None else 0
         vocab[c] = values[1:] if values and len(values) == n_distinct else values
     return vocab
+
+
+class ColumnDropper(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Drops a fixed list of columns (the learned pruning choices) when present."""
+
+    dropCols = Param(Params._dummy(), "dropCols", "columns to drop",
+                     typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, dropCols=None):
+        super().__init__()
+        self._setDefault(dropCols=[])
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.drop(*[c for c in self.getOrDefault("dropCols") if c in df.columns])

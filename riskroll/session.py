@@ -2,7 +2,7 @@
 
 Jobs that cut lineage or publish runs write below the folder the cluster
 names in ``spark.checkpoint.dir``.  The run store can be placed elsewhere
-with the ``riskroll.store.dir`` setting.
+with the ``spark.riskroll.store.dir`` setting.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root of the run store: ``riskroll.store.dir`` or a folder beside the checkpoints."""
-    explicit = spark.conf.get("riskroll.store.dir", None)
+    """Root of the run store: ``spark.riskroll.store.dir`` or a folder beside the checkpoints."""
+    explicit = spark.conf.get("spark.riskroll.store.dir", None)
     if explicit:
         return explicit
     base = checkpoint_dir(spark)

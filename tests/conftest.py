@@ -20,7 +20,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "riskroll.store.dir": os.path.join(scratch, "store"),
+        "spark.riskroll.store.dir": os.path.join(scratch, "store"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
