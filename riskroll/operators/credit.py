@@ -247,18 +247,16 @@ def credit_to_previous_ratio(applications: DataFrame, prev: DataFrame,
     return out.select(KEY, safe_ratio("AMT_CREDIT", "max_amt_credit").alias("ratio_max_amt_credit"))
 
 
-def applicant_features(applications: DataFrame, bureau: DataFrame, bureau_balance: DataFrame,
-                       prev: DataFrame, pos: DataFrame, payments: DataFrame, *,
-                       with_label: bool = True, include_ratio: bool = True,
-                       keep_application_columns: bool = False,
-                       params: CreditParams = DEFAULT_PARAMS) -> DataFrame:
-    """One row per applicant with the engineered history features.
+def history_blocks(bureau: DataFrame, bureau_balance: DataFrame, prev: DataFrame,
+                   pos: DataFrame, payments: DataFrame,
+                   params: CreditParams = DEFAULT_PARAMS) -> list[tuple[DataFrame, list[Measure]]]:
+    """The four history tables aggregated to one row per applicant, with their measures.
 
-    Every history table is aggregated per applicant before the join, so
-    repeated, orphan or out-of-spine rows never change the row count.
+    Every table is aggregated before any join, so repeated, orphan or
+    out-of-spine rows never change a spine's row count.
     """
     credits = bureau_credits_clean(bureau, bureau_month_status(bureau_balance, params), None, params)
-    blocks = [
+    return [
         (aggregate(credits, KEY, bureau_measures()), bureau_measures()),
         (aggregate(previous_applications_clean(prev, params), KEY, previous_measures(params)),
          previous_measures(params)),
@@ -266,6 +264,12 @@ def applicant_features(applications: DataFrame, bureau: DataFrame, bureau_balanc
         (aggregate(instalment_rows(payments, params), KEY, instalment_measures()),
          instalment_measures()),
     ]
+
+
+def assemble(applications: DataFrame, blocks: list[tuple[DataFrame, list[Measure]]], *,
+             with_label: bool = True, include_ratio: bool = True,
+             keep_application_columns: bool = False) -> DataFrame:
+    """Attach aggregated history blocks to an applicant spine (batch or streaming)."""
     spine_cols = [KEY, LABEL] if with_label else [KEY]
     if keep_application_columns:
         spine_cols = spine_cols + [c for c in applications.columns if c not in spine_cols]
@@ -275,3 +279,14 @@ def applicant_features(applications: DataFrame, bureau: DataFrame, bureau_balanc
     if include_ratio:
         cols.append(safe_ratio("_amt_credit", "max_amt_credit").alias("ratio_max_amt_credit"))
     return out.select(*cols)
+
+
+def applicant_features(applications: DataFrame, bureau: DataFrame, bureau_balance: DataFrame,
+                       prev: DataFrame, pos: DataFrame, payments: DataFrame, *,
+                       with_label: bool = True, include_ratio: bool = True,
+                       keep_application_columns: bool = False,
+                       params: CreditParams = DEFAULT_PARAMS) -> DataFrame:
+    """One row per applicant with the engineered history features."""
+    blocks = history_blocks(bureau, bureau_balance, prev, pos, payments, params)
+    return assemble(applications, blocks, with_label=with_label, include_ratio=include_ratio,
+                    keep_application_columns=keep_application_columns)

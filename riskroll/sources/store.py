@@ -56,6 +56,27 @@ class RunStore:
     def predictions_path(self) -> str:
         return os.path.join(self.root, "predictions")
 
+    # -------------------------------------------------------- file system
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def exists(self, path: str) -> bool:
+        fs, hpath = self._fs(path)
+        return bool(fs.exists(hpath))
+
+    def fingerprint(self, paths: list[str]) -> str:
+        """A digest of the paths' sizes and modification times, to key derived tables."""
+        import hashlib
+
+        parts = []
+        for p in paths:
+            fs, hpath = self._fs(p)
+            status = fs.getFileStatus(hpath)
+            parts.append(f"{p}:{status.getLen()}:{status.getModificationTime()}")
+        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
     # ------------------------------------------------------------- JSON
     def write_json(self, path: str, obj: dict) -> None:
         """A small JSON document written through Spark, so any cluster file system works."""
