@@ -97,16 +97,14 @@ def applicant_payment_timeline(spark: SparkSession, data_dir: str,
                                applicant: int = 100000) -> DataFrame:
     """Every payment row of one applicant in time order, with its position.
 
-    The filter is pushed into the scan; the ordering window runs over that
-    applicant's rows only.
+    The key filter is pushed into the scan.  One applicant can hold a large
+    share of all payments, so positions come from a range-partitioned sort
+    with per-partition offsets rather than a window over that one key.
     """
-    from pyspark.sql import Window
+    from riskroll.operators.ranking import global_positions
 
     rows = read_table(spark, data_dir, "installments_payments").filter(F.col(KEY) == applicant)
     order = [F.col(c).asc_nulls_last() for c in
              ("DAYS_INSTALMENT", "SK_ID_PREV", "NUM_INSTALMENT_NUMBER", "DAYS_ENTRY_PAYMENT",
               "AMT_PAYMENT")]
-    # One applicant's history is the unit of inspection; a range-partitioned sort
-    # would spread a very large one, but a per-key window keeps positions exact.
-    pos = F.row_number().over(Window.partitionBy(KEY).orderBy(*order)).cast("bigint")
-    return rows.select(pos.alias("position"), *credit.INSTALMENT_COLUMNS)
+    return global_positions(rows, order, "position").select("position", *credit.INSTALMENT_COLUMNS)

@@ -109,3 +109,24 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def saved_model_roundtrip(spark: SparkSession, data_dir: str | None = None, run_id: str | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """Save a run's fitted pipeline again, reload it in a new session and compare eval scores.
+
+    Returns one row: eval applicants scored and how many probabilities differ at all.
+    """
+    store = RunStore(spark, store_root)
+    version = run_id or store.latest_config()["version"]
+    before = PipelineModel.load(store.pipeline_path(version))
+    copy_path = os.path.join(store.run_dir(version), "roundtrip")
+    before.write().overwrite().save(copy_path)
+    other = spark.newSession()
+    after = PipelineModel.read().session(other).load(copy_path)
+    rows = spark.read.parquet(store.dataset_path(version)).filter(F.col("fold") == "eval")
+    a = before.transform(rows).select(KEY, prob_one().alias("p_before"))
+    b = after.transform(rows).select(KEY, prob_one().alias("p_after"))
+    return (a.join(b, KEY, "full_outer")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if(~F.col("p_before").eqNullSafe(F.col("p_after"))).alias("n_different")))
