@@ -7,3 +7,16 @@ and scores new applicants in batch or as a stream.
 """
 
 __version__ = "0.1.0"
+
+
+def build_id() -> str:
+    """A digest of this package's source, so stored artefacts can be matched to the code."""
+    import hashlib
+    from pathlib import Path
+
+    digest = hashlib.sha1()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]

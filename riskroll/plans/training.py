@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskroll import build_id
 from riskroll.operators import metrics, prep, sampling
 from riskroll.operators.matrix import ModelMatrix, TopFeatureSelector
 from riskroll.operators.models import DEFAULT_TRAINING_CONFIG, build_classifier, prob_one
@@ -92,7 +93,7 @@ def train_default_model(spark: SparkSession, data_dir: str, config: dict | None
     eval_auc = next((r["auc"] for r in report if r["fold"] == "eval"), None)
     store.append_history([(run_id, eval_auc, state["source"])],
                          "run_id string, eval_auc double, source string")
-    store.publish(run_id, SCORING_THRESHOLD, source=state["source"])
+    store.publish(run_id, SCORING_THRESHOLD, source=state["source"], build=build_id())
     return spark.createDataFrame([tuple(r) for r in report], _METRICS_SCHEMA)
 
 

@@ -62,6 +62,13 @@ class RunStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+    @staticmethod
+    def path_key(path: str) -> str:
+        """A short stable key of a source folder, for per-source streams and caches."""
+        import hashlib
+
+        return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
     def exists(self, path: str) -> bool:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
@@ -97,8 +104,8 @@ class RunStore:
     def published(self) -> DataFrame:
         return self.spark.read.text(self.published_path)
 
-    def latest_config(self, source: str | None = None) -> dict:
-        """The newest published config (optionally of one data source); none is an error."""
+    def latest_config(self, source: str | None = None, build: str | None = None) -> dict:
+        """The newest published config (optionally of one source and code build); none is an error."""
         try:
             docs = self.published()
         except Exception as exc:
@@ -107,6 +114,8 @@ class RunStore:
         configs = [json.loads(r["value"]) for r in rows]
         if source is not None:
             configs = [c for c in configs if c.get("source") == source]
+        if build is not None:
+            configs = [c for c in configs if c.get("build") == build]
         if not configs:
             raise FileNotFoundError(f"no published scoring config under {self.published_path}")
         return max(configs, key=lambda c: c["version"])

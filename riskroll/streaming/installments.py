@@ -62,7 +62,11 @@ def behaviour_table(spark: SparkSession, applicants: DataFrame, table_dir: str)
 def installment_behaviour_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                  max_files: int | None = None) -> DataFrame:
     """Stream the instalment payments of ``data_dir`` and return the current behaviour table."""
-    work_dir = work_dir or os.path.join(store_dir(spark), "streams", "installment_behaviour")
+    from riskroll.sources.store import RunStore
+
+    # One stream (and checkpoint) per source folder: a restart resumes where it stopped.
+    work_dir = work_dir or os.path.join(store_dir(spark), "streams", "installment_behaviour",
+                                        RunStore.path_key(data_dir))
     checkpoint = os.path.join(work_dir, "_checkpoint")
     table_dir = os.path.join(work_dir, "table")
     run(spark, data_dir, table_dir, checkpoint, max_files)

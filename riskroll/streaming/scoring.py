@@ -42,7 +42,7 @@ def score_applicants_stream(spark: SparkSession, data_dir: str, run_id: str | No
     config = store.latest_config()
     version = run_id or config["version"]
     threshold = float(config["probability_threshold"])
-    work = os.path.join(store.root, "streams", f"scoring_{version}")
+    work = os.path.join(store.root, "streams", "scoring", f"{version}_{store.path_key(data_dir)}")
     pipeline = PipelineModel.load(store.pipeline_path(version))
     blocks = frozen_history(spark, data_dir, os.path.join(work, "history"))
 
