@@ -27,6 +27,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV table with a header row, its declared columns cast to their declared types.
+
+    Columns are matched by header name, in any order; an empty field is
+    null.  Every value is read as text first, so a header that lacks a
+    declared column fails the schema check rather than shifting columns.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    present = set(raw.columns)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in table_schema(name).fields if f.name in present]
+    return raw.select(*cols)
+
+
 def check_schema(df: DataFrame, name: str) -> None:
     """Raise SchemaMismatch unless every declared column exists with its declared type."""
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -53,8 +73,13 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The source table as stored, after the schema check."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """The source table as stored (Parquet, else CSV), after the schema check."""
+    path = table_path(data_dir, name)
+    csv_path = os.path.join(data_dir, f"{name}.csv")
+    if not _exists(spark, path) and _exists(spark, csv_path):
+        df = read_csv_table(spark, csv_path, name)
+    else:
+        df = spark.read.parquet(path)
     check_schema(df, name)
     return df
 

@@ -230,3 +230,29 @@ def test_column_helpers(spark):
     assert r[0]["ratio"] is None and r[1]["ratio"] is None
     assert r[0]["b"] == 3.0 and r[1]["b"] is None
     assert r[1]["s"] is None and r[0]["s"] is not None
+
+
+def test_csv_tables_read_like_parquet(spark, sf0001, scratch_dir):
+    import os
+
+    from riskroll.plans import history
+
+    # Write every source table as CSV (columns reversed, to show they match by name).
+    csv_dir = os.path.join(scratch_dir, "csv")
+    from riskroll.sources.schemas import SOURCE_TABLES
+    for name in SOURCE_TABLES:
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        # Keep padded category values as they are (the writer trims them by default).
+        (df.select(*reversed(df.columns)).coalesce(1).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(csv_dir, f"{name}.csv")))
+    from_csv = history.applicant_feature_table(spark, csv_dir).collect()
+    from_parquet = history.applicant_feature_table(spark, sf0001).collect()
+    key = "SK_ID_CURR"
+    a = {r[key]: r for r in from_csv}
+    b = {r[key]: r for r in from_parquet}
+    assert a.keys() == b.keys()
+    for k in b:
+        for c, v in b[k].asDict().items():
+            w = a[k][c]
+            assert (v is None and w is None) or w == pytest.approx(v, rel=1e-12), (k, c)
