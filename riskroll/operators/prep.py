@@ -121,7 +121,11 @@ class ApplicationCleanerModel(Model, _CleanerParams, DefaultParamsReadable, Defa
 # -------------------------------------------------------- correlation
 
 def _pair_sums(batches, k: int, shifts: list[float]):
-    """Per partition: masked cross-product sums of the shifted columns, one row per pair."""
+    """Per partition: masked cross-product sums of the shifted columns, one row per pair i <= j.
+
+    The sums of (j, i) are those of (i, j) with x and y swapped, so only the
+    upper triangle travels through the shuffle.
+    """
     import numpy as np
     import pandas as pd
 
@@ -139,10 +143,9 @@ def _pair_sums(batches, k: int, shifts: list[float]):
         sx += d.T @ mf
         sxx += (d * d).T @ mf
         sxy += d.T @ d
-    i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-    yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sx": sx.ravel(),
-                        "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(),
-                        "sxy": sxy.ravel()})
+    i, j = np.triu_indices(k)
+    yield pd.DataFrame({"i": i, "j": j, "n": n[i, j], "sx": sx[i, j], "sy": sx[j, i],
+                        "sxx": sxx[i, j], "syy": sxx[j, i], "sxy": sxy[i, j]})
 
 
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
@@ -161,8 +164,13 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], tolerance: float
     shifts = [float(means[f"c{i}"]) if means[f"c{i}"] is not None else 0.0 for i in range(k)]
     schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
     parts = data.mapInPandas(lambda it: _pair_sums(it, k, shifts), schema)
-    sums = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
-                                         ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    upper = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
+                                          ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    # Mirror the reduced triangle (k^2 rows, after the shuffle) to get every ordered pair.
+    lower = upper.filter(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "n", F.col("sy").alias("sx"),
+        F.col("sx").alias("sy"), F.col("syy").alias("sxx"), F.col("sxx").alias("syy"), "sxy")
+    sums = upper.unionByName(lower)
     n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
     vx = n * F.col("sxx") - sx * sx
     vy = n * F.col("syy") - sy * sy

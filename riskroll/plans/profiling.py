@@ -185,19 +185,27 @@ def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.count(F.lit(1)).alias("n_rows"),
                       (F.count(F.lit(1)) - F.count_distinct(key)).alias("n_bad"))
 
+    def keyed(df, key):
+        # Rows per key, combined map-side first: a key holding a third of a table
+        # reaches the join as one row per partition, never as one huge task.
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+
+    def counted(joined, name, key, check_name):
+        # Rows whose key found no partner are the bad ones.
+        return joined.agg(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
+                          F.lit(check_name).alias("check_name"),
+                          F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"),
+                          F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))),
+                                     F.lit(0)).alias("n_bad"))
+
     def orphan(name, key, parent_keys: DataFrame):
-        child = t[name].select(key)
-        return (child.join(parent_keys, key, "left_anti").agg(F.count(F.lit(1)).alias("n_bad"))
-                .select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
-                        F.lit("orphan_key").alias("check_name"),
-                        F.lit(child.count()).cast("bigint").alias("n_rows"), "n_bad"))
+        found = parent_keys.select(key, F.lit(True).alias("_found"))
+        return counted(keyed(t[name], key).join(found, key, "left"), name, key, "orphan_key")
 
     def no_history(name):
-        train = t["application_train"].select(KEY)
-        return (train.join(t[name].select(KEY), KEY, "left_anti").agg(F.count(F.lit(1)).alias("n_bad"))
-                .select(F.lit(name).alias("table_name"), F.lit(KEY).alias("key_column"),
-                        F.lit("no_history").alias("check_name"),
-                        F.lit(train.count()).cast("bigint").alias("n_rows"), "n_bad"))
+        seen = t[name].select(KEY).distinct().select(KEY, F.lit(True).alias("_found"))
+        train = t["application_train"].select(KEY, F.lit(1).alias("_rows"))
+        return counted(train.join(seen, KEY, "left"), name, KEY, "no_history")
 
     parts += [dup("application_train", KEY), dup("application_test", KEY),
               dup("bureau", "SK_ID_BUREAU"), dup("previous_application", "SK_ID_PREV")]
@@ -210,12 +218,12 @@ def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
               orphan("installments_payments", "SK_ID_PREV", loans)]
     for name in ("bureau", "previous_application", "pos_cash_balance", "installments_payments"):
         parts += [orphan(name, KEY, applicants), no_history(name)]
-    test = t["application_test"].select(KEY)
-    parts.append(test.join(t["application_train"].select(KEY), KEY, "left_semi")
-                 .agg(F.count(F.lit(1)).alias("n_bad"))
-                 .select(F.lit("application_test").alias("table_name"), F.lit(KEY).alias("key_column"),
-                         F.lit("train_test_overlap").alias("check_name"),
-                         F.lit(test.count()).cast("bigint").alias("n_rows"), "n_bad"))
+    in_train = t["application_train"].select(KEY).distinct().select(KEY, F.lit(True).alias("_hit"))
+    test = t["application_test"].select(KEY, F.lit(1).alias("_rows")).join(in_train, KEY, "left")
+    parts.append(test.agg(F.lit("application_test").alias("table_name"), F.lit(KEY).alias("key_column"),
+                          F.lit("train_test_overlap").alias("check_name"),
+                          F.count(F.lit(1)).alias("n_rows"),
+                          F.count_if(F.col("_hit").isNotNull()).alias("n_bad")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
