@@ -227,14 +227,24 @@ def encoder_vocabulary(df: DataFrame, columns: Sequence[str], threshold: float |
     """
     if not columns:
         return {}
-    freq = frequent_lists(df, columns, threshold, n_rows)
-    distinct = df.agg(*[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(c)
-                        for c in columns]).collect()[0] if columns else {}
+    cut = frequency_cut(df.count() if n_rows is None else n_rows, threshold)
+    # One pass: per column, the distinct count (null is a value) and the frequent values.
+    # A column has at most rows / cut frequent values, so each list stays small.
+    frequent = F.when(F.col("value").isNotNull() & (F.col("n_rows") > cut),
+                      F.struct((-F.col("n_rows")).alias("order"), F.col("value")))
+    rows = (value_counts(df, columns).groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("n_distinct"), F.collect_list(frequent).alias("frequent"))
+            .collect())
+    freq: dict[str, list[str]] = {c: [] for c in columns}
+    distinct: dict[str, int] = {c: 0 for c in columns}
+    for r in rows:
+        distinct[r["column_name"]] = r["n_distinct"]
+        freq[r["column_name"]] = [v["value"] for v in sorted(r["frequent"],
+                                                              key=lambda v: (v["order"], v["value"]))]
     vocab = {}
     for c in columns:
         values = freq[c]
-        n_distinct = distinct[c] if distinct[c] is not None else 0
-        vocab[c] = values[1:] if values and len(values) == n_distinct else values
+        vocab[c] = values[1:] if values and len(values) == distinct[c] else values
     return vocab
 
 
