@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskroll.functions.columns import category_label
 from riskroll.operators import credit, prep, sampling
 from riskroll.operators.matrix import ModelMatrix, ModelMatrixModel
-from riskroll.session import store_dir
+from riskroll.session import checkpoint_dir, store_dir
 from riskroll.sources import schemas
 from riskroll.sources.schemas import KEY, LABEL, LONG_NOMINALS, STRING_NOMINALS
 from riskroll.sources.tables import read_table
@@ -97,8 +97,14 @@ def _cleaned_columns(cleaner: prep.ApplicationCleanerModel) -> list[str]:
 
 
 def training_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PreparedColumns]:
-    """The training feature frame (cached) and the column choices made on it."""
-    table = feature_frame(spark, data_dir, include_ratio=False).cache()
+    """The training feature frame and the column choices made on it.
+
+    The frame is checkpointed to the shared checkpoint folder: the fitting
+    passes read it several times, and a lost executor then re-reads written
+    rows instead of recomputing every history roll-up.
+    """
+    checkpoint_dir(spark)
+    table = feature_frame(spark, data_dir, include_ratio=False).checkpoint(eager=True)
     cleaner = fit_cleaner(table)
     return table, prepared_columns(table, cleaner)
 

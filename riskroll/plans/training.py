@@ -42,7 +42,6 @@ def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
     prepared = dropper.transform(choices.cleaner.transform(table))
     folds = sampling.stratified_split(prepared, KEY, LABEL, 0.9, seed, ("train", "eval"))
     folds.write.mode("overwrite").partitionBy("fold").parquet(store.dataset_path(run_id))
-    table.unpersist()
     data = spark.read.parquet(store.dataset_path(run_id))
     train = data.filter(F.col("fold") == "train")
 
