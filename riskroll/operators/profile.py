@@ -72,15 +72,17 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def nominal_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(df, columns)
-    n = df.count()
+    # Every row has one value (null included) per column, so a column's counts add up
+    # to the table's rows: no separate count pass.
     per_col = counts.groupBy("column_name").agg(
         F.count_if(F.col("value").isNotNull()).alias("n_distinct"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n_rows"))), F.lit(0))
-        .cast("bigint").alias("n_null"))
+        .cast("bigint").alias("n_null"),
+        F.sum("n_rows").alias("_total"))
     # One row per profiled column: bounded by the column count, so broadcast.
     return (counts.join(F.broadcast(per_col), "column_name")
             .select("column_name", "value", "n_rows",
-                    (F.col("n_rows") / F.lit(n)).alias("share"), "n_distinct", "n_null"))
+                    (F.col("n_rows") / F.col("_total")).alias("share"), "n_distinct", "n_null"))
 
 
 def default_rate_by_category(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -97,9 +99,11 @@ def category_shares(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Da
     out = None
     for name, (df, columns) in tables.items():
         counts = value_counts(df, columns)
-        total = df.count()
-        part = counts.select(F.lit(name).alias("table_name"), "column_name", "value", "n_rows",
-                             (F.col("n_rows") / F.lit(total)).alias("share"))
+        # A column's counts add up to the table's rows; one row per column, so broadcast.
+        totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("_total"))
+        part = counts.join(F.broadcast(totals), "column_name").select(
+            F.lit(name).alias("table_name"), "column_name", "value", "n_rows",
+            (F.col("n_rows") / F.col("_total")).alias("share"))
         out = part if out is None else out.unionByName(part)
     return out
 
