@@ -166,11 +166,15 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], tolerance: float
     parts = data.mapInPandas(lambda it: _pair_sums(it, k, shifts), schema)
     upper = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
                                           ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    # Mirror the reduced triangle (k^2 rows, after the shuffle) to get every ordered pair.
-    lower = upper.filter(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "n", F.col("sy").alias("sx"),
-        F.col("sx").alias("sy"), F.col("syy").alias("sxx"), F.col("sxx").alias("syy"), "sxy")
-    sums = upper.unionByName(lower)
+    # Mirror the reduced triangle (k^2 rows, after the shuffle) to get every ordered pair,
+    # in one pass over it so the partial sums are computed once.
+    fields = ("i", "j", "n", "sx", "sy", "sxx", "syy", "sxy")
+    same = F.struct(*[F.col(c) for c in fields])
+    swapped = F.struct(*[F.col(c).alias(a) for c, a in
+                         zip(("j", "i", "n", "sy", "sx", "syy", "sxx", "sxy"), fields)])
+    pair = F.array(same, F.when(F.col("i") != F.col("j"), swapped))
+    sums = (upper.select(F.explode(F.filter(pair, lambda x: x.isNotNull())).alias("p"))
+            .select(*[F.col(f"p.{c}").alias(c) for c in fields]))
     n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
     vx = n * F.col("sxx") - sx * sx
     vy = n * F.col("syy") - sy * sy
