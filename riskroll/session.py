@@ -8,6 +8,9 @@ with the ``spark.riskroll.store.dir`` setting.
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +36,20 @@ def build_session(app_name: str = "riskroll", master: str | None = None,
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's executors (once per session)."""
+    context = spark.sparkContext
+    if getattr(context, "_riskroll_shipped", False):
+        return
+    root = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="riskroll-"), "riskroll-package.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for path in sorted(root.rglob("*.py")):
+            bundle.write(path, path.relative_to(root.parent).as_posix())
+    context.addPyFile(archive)
+    context._riskroll_shipped = True
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; an error when none is set."""
     path = spark.sparkContext.getCheckpointDir()
