@@ -11,8 +11,10 @@ length is encoded in bounded memory, and the ids are those of the tokenizer itse
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from riskroll.session import ship_package
 
 SPACE = "▁"
+NO_PIECE = -1
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 
 
 class PieceModel:
@@ -45,13 +49,20 @@ class PieceModel:
             self.spelled[k] = bytes([value])
         self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
         self.longest = max(map(len, self.ids))
-        # No piece holds a space after another character or a line break beside anything:
-        # paths always meet there, and the stretches between can be encoded once and remembered.
+        # Paths always meet where no piece spans two characters: before a space, beside a line break,
+        # and between a letter and a mark.  The stretches between can be encoded once and remembered.
         if any(SPACE in p.lstrip(SPACE) or "\n" in p and len(p) > 1 for p in self.ids):
             self.stretch = re.compile(".+", re.S)
-        else:
+        elif any(re.search(f"[{LETTERS}][^\\w]", p) for p in self.ids):
             self.stretch = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self.fits = lru_cache(200_000)(self._fits)
+        else:
+            self.stretch = re.compile(f"{SPACE}*\\w*[{LETTERS}](?!\\w)|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        self.names = {k: piece for piece, k in self.ids.items()}
+        self.matcher = ahocorasick.Automaton()
+        for piece, k in self.ids.items():
+            self.matcher.add_word(piece, (k, len(piece)))
+        self.matcher.make_automaton()
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -63,60 +74,76 @@ class PieceModel:
                 return parts
             parts[-best[1] : 2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
 
-    def _fits(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == [left, right]
+    def fits(self, left: int, right: int) -> bool:
+        """Whether two neighbouring pieces are the encoding of their own concatenation."""
+        if len(self.pairs) > 1_000_000:
+            self.pairs.clear()
+        pieces = [self.names[left], self.names[right]]
+        self.pairs[left << 20 | right] = found = self.merge("".join(pieces)) == pieces
+        return found
 
     def stream(self, text: str):
-        """The pieces of text in order, each given out once its boundaries are final."""
-        start, last = 0, [0]  # last[k]: length of the last piece of text[:start + k]
-        for end in range(1, len(text) + 1):
-            for n in range(min(self.longest, end - start), 0, -1):
-                piece = text[end - n : end]
-                if n > 1 and piece not in self.ids:
-                    continue
-                before = last[end - n - start]
-                if before == 0 and end - n > start:
+        """The ids of text in order, in lists that are given out once their boundaries are final.
+
+        A character that is no piece gives its bytes.
+        """
+        base, last, sizes = 0, [NO_PIECE], [0]  # the last piece of text[:base + k], and its length
+        pairs, window = self.pairs, 8 * self.longest
+        for end, (piece, size) in self.matcher.iter(text):
+            place = end + 1 - base
+            if place < len(last):
+                continue  # the one piece that can end here is known
+            while place > len(last):  # characters before this match that are no pieces
+                last.append(NO_PIECE)
+                sizes.append(1)
+            left = last[place - size]
+            if left >= 0:
+                fits = pairs.get(left << 20 | piece)
+                if not (self.fits(left, piece) if fits is None else fits):
                     continue
-                if end - n == start and not self.committed or self.fits(text[end - n - before : end - n] if before else self.committed, piece):
-                    last.append(n)
-                    break
-            if len(last) > 4 * self.longest or end == len(text):
-                live = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
-                while len(live) > 1:  # the highest position steps back until all paths have met
-                    top = max(live)
-                    live.remove(top)
-                    live.add(top - last[top - start])
-                boundary = live.pop()
-                if boundary > start:
-                    found, at = [], boundary
-                    while at > start:
-                        found.append(text[at - last[at - start] : at])
-                        at -= last[at - start]
-                    yield from reversed(found)
-                    self.committed = found[0]
-                    last = [0] + last[boundary - start + 1 :]
-                    start = boundary
-
-    def encode_stretch(self, text: str) -> bytes:
-        """The ids of text as 32-bit integers."""
-        self.committed = ""
-        ids: list[int] = []
-        for piece in self.stream(text):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-        return np.array(ids, np.int32).tobytes()
+            last.append(piece)
+            sizes.append(size)
+            if place > window:
+                meet = self._meet(sizes, place + 1 - self.longest)
+                if meet:
+                    yield self._path(text, base, last, sizes, meet)
+                    base, last, sizes = base + meet, last[meet:], [0, *sizes[meet + 1 :]]
+        missing = len(text) + 1 - base - len(last)
+        yield self._path(text, base, last + [NO_PIECE] * missing, sizes + [1] * missing, len(text) - base)
+
+    @staticmethod
+    def _meet(sizes: list[int], first: int) -> int:
+        """The highest boundary that the paths of all positions from first on have in common."""
+        live = set(range(first, len(sizes)))
+        while len(live) > 1:
+            top = max(live)
+            live.remove(top)
+            live.add(top - sizes[top])
+        return live.pop()
+
+    def _path(self, text: str, base: int, last: list[int], sizes: list[int], end: int) -> list[int]:
+        """The ids on the path from the window's start to a boundary."""
+        found: list[int] = []
+        while end > 0:
+            if last[end] >= 0:
+                found.append(last[end])
+            else:
+                found += [self.bytes[b] for b in reversed(text[base + end - 1].encode("utf-8", "replace"))]
+            end -= sizes[end]
+        return found[::-1]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; none for a text that is null or empty."""
         if not text:
             return np.empty(0, np.int32)
         known = self.known
-        if len(known) > 400_000:
+        if len(known) > 500_000:
             known.clear()
         parts = []
         for part in self.stretch.findall(self.prefix + text.replace(" ", SPACE)):
             found = known.get(part)
             if found is None:
-                found = self.encode_stretch(part)
+                found = b"".join(array("i", ids).tobytes() for ids in self.stream(part))
                 if len(part) <= 64:
                     known[part] = found
             parts.append(found)
