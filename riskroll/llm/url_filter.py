@@ -116,12 +116,12 @@ def _threshold(scores: DataFrame) -> float:
     The scores are counted in steps of 0.01, whose number does not depend on the data.
     """
     step = F.round(F.greatest(F.lit(-20), F.least(F.lit(20), "score")) * 100).cast("int")
-    steps = scores.groupBy(step.alias("step")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).orderBy("step").collect()
+    steps = scores.groupBy(step.alias("step")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).filter("yes + no > 0").orderBy("step").collect()
     yes, no = sum(r.yes for r in steps), sum(r.no for r in steps)
     if not yes or not no:
         return float("-inf")
     best, below_yes, below_no = (0.0, float("-inf")), 0, 0
-    for r in steps:
-        best = max(best, (below_no / no + 1 - below_yes / yes, r.step / 100 - 0.005))
+    for last, r in zip([steps[0], *steps], steps):  # the cut lies halfway between two steps that have URLs
+        best = max(best, (below_no / no + 1 - below_yes / yes, (last.step + r.step) / 200))
         below_yes, below_no = below_yes + r.yes, below_no + r.no
     return best[1]
