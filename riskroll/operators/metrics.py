@@ -30,8 +30,8 @@ def exact_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) ->
     below = F.col("cum_neg") - F.col("neg")
     per = cum.groupBy(*by).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("wins"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("wins") / (F.col("P") * F.col("N")))
+        F.sum(F.col("pos").cast("double") * (below + 0.5 * F.col("neg"))).alias("wins"))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("wins") / (F.col("P").cast("double") * F.col("N")))
     return per.select(*by, (F.col("P") + F.col("N")).cast("bigint").alias("n_rows"),
                       F.col("P").cast("bigint").alias("n_positive"), auc.alias("auc"))
 
@@ -61,8 +61,8 @@ def binned_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
     w = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     per = cum.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                               F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("wins"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("wins") / (F.col("P") * F.col("N")))
+                               F.sum(F.col("pos").cast("double") * (F.col("below") + 0.5 * F.col("neg"))).alias("wins"))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("wins") / (F.col("P").cast("double") * F.col("N")))
     return per.select(*by, (F.col("P") + F.col("N")).cast("bigint").alias("n_rows"),
                       F.col("P").cast("bigint").alias("n_positive"), auc.alias("auc"))
 

@@ -38,13 +38,18 @@ class ClassifierSpec:
     notes: list[str] = field(default_factory=list)
 
 
+def check_model(config: dict) -> None:
+    """An unknown model name is an error."""
+    if config.get("model") not in KNOWN_MODELS:
+        raise ValueError(f"unknown model {config.get('model')!r}; expected one of {KNOWN_MODELS}")
+
+
 def build_classifier(config: dict, features_col: str = "selected", label_col: str = "TARGET",
                      weight_col: str | None = "weight", seed: int = 99,
                      n_rows: int | None = None) -> ClassifierSpec:
     """An MLlib classifier for the configuration; unknown models are an error."""
-    name = config.get("model")
-    if name not in KNOWN_MODELS:
-        raise ValueError(f"unknown model {name!r}; expected one of {KNOWN_MODELS}")
+    check_model(config)
+    name = config["model"]
     hp = dict(config.get("hyperparameters", {}))
     notes: list[str] = []
     common = {"featuresCol": features_col, "labelCol": label_col, "seed": seed}
@@ -54,7 +59,8 @@ def build_classifier(config: dict, features_col: str = "selected", label_col: st
         kw = dict(maxIter=int(hp.pop("n_estimators", 100)), stepSize=float(hp.pop("learning_rate", 0.1)),
                   maxDepth=int(hp.pop("max_depth", 5)), lossType="logistic")
         if "colsample_bytree" in hp:
-            kw["featureSubsetStrategy"] = str(hp.pop("colsample_bytree"))
+            share = float(hp.pop("colsample_bytree"))
+            kw["featureSubsetStrategy"] = "all" if share >= 1 else str(share)
             notes.append("colsample_bytree is applied per split, not per tree")
         if "min_child_weight" in hp:
             kw["minInstancesPerNode"] = max(1, int(hp.pop("min_child_weight")))

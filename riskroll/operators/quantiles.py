@@ -1,12 +1,13 @@
 """Exact order statistics and quantiles that never hold a whole column in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here each wanted rank is first bracketed: the
-bracket starts as [min, max]; while it holds more than ``cap`` values it
-is narrowed with ``percentile_approx`` on the values inside it and
-re-counted.  Only the values of the final bracket (at most ``cap`` per
-rank) are sorted, by a window per bracket.  The driver only keeps a few
-numbers per (group, column, rank).
+aggregation buffer.  Here each wanted rank is first bracketed: while more
+than ``cap`` values lie strictly between the bracket's ends, the bracket
+is narrowed with ``percentile_approx`` on those values and re-counted.
+An end that holds the rank is the answer, however many rows share that
+value.  What is left is counted by value, and only distinct values (at
+most ``cap`` per rank) are ordered, by a window per bracket.  The driver
+only keeps a few numbers per (group, column, rank).
 
 Quantiles interpolate linearly between the values at positions
 floor(p(n-1)) and ceil(p(n-1)) of the sorted non-null values.
@@ -29,11 +30,12 @@ _ACCURACY = 10_000
 class _Target:
     group: tuple
     column: str
-    rank: int            # 0-based position among the sorted non-null values
-    lo: float
-    hi: float
-    below: int           # values < lo
-    inside: int          # values in [lo, hi]
+    rank: int                  # 0-based position among the sorted non-null values
+    inside: int                # values strictly between lo and hi
+    below: int = 0             # values up to and including lo
+    lo: float | None = None    # None: no bound
+    hi: float | None = None
+    value: float | None = None
     margin: float = 4.0 / _ACCURACY
 
 
@@ -47,7 +49,7 @@ def _group_match(by: Sequence[str], group: tuple) -> Column:
 def _stats(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> list:
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs.append(F.count(c).alias(f"n{i}"))
     grouped = df.groupBy(*by) if by else df.groupBy()
     return grouped.agg(*aggs).collect()
 
@@ -69,45 +71,59 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks_of, by: Sequen
             n = row[f"n{i}"]
             counts[(group, c)] = n
             for k in sorted(set(ranks_of(n))) if n else []:
-                targets.append(_Target(group, c, k, row[f"lo{i}"], row[f"hi{i}"], 0, n))
+                targets.append(_Target(group, c, k, n))
 
-    for _ in range(12):
-        wide = [t for t in targets if t.inside > cap]
-        if not wide:
-            break
+    while wide := [t for t in targets if t.value is None and t.inside > cap]:
         _narrow(df, by, wide)
-    values = _extract(df, by, targets)
+    values = {(t.group, t.column, t.rank): t.value for t in targets if t.value is not None}
+    values |= _extract(df, by, [t for t in targets if t.value is None])
     return counts, values
 
 
+def _inside(by: Sequence[str], group: tuple, column: str, lo, hi) -> Column:
+    cond = _group_match(by, group) & F.col(column).isNotNull()
+    if lo is not None:
+        cond = cond & (F.col(column) > lo) & (F.col(column) < hi)
+    return cond
+
+
 def _narrow(df: DataFrame, by: Sequence[str], wide: list[_Target]) -> None:
-    """One refinement round: approximate bracket ends, then exact counts around them."""
+    """One refinement round: approximate bracket ends, then exact counts around them.
+
+    A round that misses the rank widens its margin, at last to all values inside the bracket, so
+    every few rounds the bracket loses at least its end values.
+    """
     aggs = []
     for j, t in enumerate(wide):
-        inside = _group_match(by, t.group) & F.col(t.column).between(t.lo, t.hi)
         rel = (t.rank - t.below) / max(t.inside - 1, 1)
         probs = [max(0.0, rel - t.margin), min(1.0, rel + t.margin)]
-        aggs.append(F.percentile_approx(F.when(inside, F.col(t.column)), probs, _ACCURACY)
-                    .alias(f"b{j}"))
+        aggs.append(F.percentile_approx(F.when(_inside(by, t.group, t.column, t.lo, t.hi), F.col(t.column)),
+                                        probs, _ACCURACY).alias(f"b{j}"))
     ends = df.agg(*aggs).collect()[0]
     counts = []
     for j, t in enumerate(wide):
         lo, hi = ends[f"b{j}"]
-        match = _group_match(by, t.group)
-        counts += [F.count_if(match & (F.col(t.column) < lo)).alias(f"below{j}"),
-                   F.count_if(match & F.col(t.column).between(lo, hi)).alias(f"inside{j}")]
+        here, v = _inside(by, t.group, t.column, t.lo, t.hi), F.col(t.column)
+        counts += [F.count_if(here & (v < lo)).alias(f"less{j}"), F.count_if(here & (v == lo)).alias(f"low{j}"),
+                   F.count_if(here & (v > lo) & (v < hi)).alias(f"mid{j}"),
+                   F.count_if(here & (v == hi)).alias(f"high{j}")]
     got = df.agg(*counts).collect()[0]
     for j, t in enumerate(wide):
         lo, hi = ends[f"b{j}"]
-        below, inside = got[f"below{j}"], got[f"inside{j}"]
-        if below <= t.rank < below + inside and inside < t.inside:
-            t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
+        place = t.rank - t.below - got[f"less{j}"]
+        if 0 <= place < got[f"low{j}"]:
+            t.value = float(lo)
+        elif 0 <= place < got[f"low{j}"] + got[f"mid{j}"]:
+            t.below += got[f"less{j}"] + got[f"low{j}"]
+            t.lo, t.hi, t.inside = lo, hi, got[f"mid{j}"]
+        elif 0 <= place < got[f"low{j}"] + got[f"mid{j}"] + got[f"high{j}"]:
+            t.value = float(hi)
         else:
             t.margin *= 4
 
 
 def _extract(df: DataFrame, by: Sequence[str], targets: list[_Target]) -> dict:
-    """Sort the values of each final bracket and read the wanted positions."""
+    """Order the distinct values of each final bracket and read the wanted positions."""
     if not targets:
         return {}
     spark = df.sparkSession
@@ -119,7 +135,7 @@ def _extract(df: DataFrame, by: Sequence[str], targets: list[_Target]) -> dict:
         wanted.append((b, t.rank))
     hits = []
     for (group, column, lo, hi, _), b in brackets.items():
-        cond = _group_match(by, group) & F.col(column).between(lo, hi)
+        cond = _inside(by, group, column, lo, hi)
         hits.append(F.when(cond, F.struct(F.lit(b).alias("b"),
                                           F.col(column).cast("double").alias("v"))))
     cand = df.select(F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("h"))
@@ -128,9 +144,11 @@ def _extract(df: DataFrame, by: Sequence[str], targets: list[_Target]) -> dict:
                                   "b long, below long")
     want = spark.createDataFrame(wanted, "b long, rank long").dropDuplicates()
     w = Window.partitionBy("b").orderBy("v")
-    ranked = (cand.join(F.broadcast(below), "b")
-              .withColumn("rank", F.col("below") + F.row_number().over(w) - 1))
-    picked = ranked.join(F.broadcast(want), ["b", "rank"]).select("b", "rank", "v").collect()
+    ranked = (cand.groupBy("b", "v").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(below), "b")
+              .withColumn("end", F.col("below") + F.sum("n").over(w)))
+    reached = (F.col("rank") >= F.col("end") - F.col("n")) & (F.col("rank") < F.col("end"))
+    picked = (ranked.join(F.broadcast(want.withColumnRenamed("b", "b2")), (F.col("b") == F.col("b2")) & reached)
+              .select("b", "rank", "v").collect())
     by_bracket = {b: key for key, b in brackets.items()}
     out = {}
     for r in picked:

@@ -89,6 +89,12 @@ def leaf_contributions(z: np.ndarray) -> np.ndarray:
     return out
 
 
+def _cover(stats: list[float]) -> float:
+    """Training weight of a node: the first statistic of a regression tree (weight, sum, sum of
+    squares), or the sum over both classes of a classification tree."""
+    return float(stats[0] if len(stats) == 3 else sum(stats))
+
+
 def _tree_leaves(nodes: dict, scale: float) -> tuple[list[LeafTable], float]:
     """Leaf tables of one tree and its cover-weighted mean output (both scaled)."""
     leaves: list[LeafTable] = []
@@ -142,7 +148,7 @@ def explainer_from_saved(spark: SparkSession, model_path: str, n_features: int,
     trees: dict[int, dict] = {}
     for r in rows:
         trees.setdefault(r["treeID"], {})[r["id"]] = {
-            "value": r["prediction"], "cover": float(r["impurityStats"][0]),
+            "value": r["prediction"], "cover": _cover(r["impurityStats"]),
             "left": r["leftChild"], "right": r["rightChild"], "feature": r["featureIndex"],
             "threshold": (r["leftCategoriesOrThreshold"] or [0.0])[0]}
     leaves, base = [], 0.0

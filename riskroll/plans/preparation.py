@@ -243,21 +243,13 @@ def stratified_split(spark: SparkSession, data_dir: str, share: float = 0.9, see
     return sampling.stratified_split(app, KEY, LABEL, share, seed).select(KEY, "fold")
 
 
-DEFAULT_CLASS_SAMPLE = 2000
-
-
-def class_sample(spark: SparkSession, data_dir: str, n_0: int | None = None, n_1: int | None = None,
-                 seed: int = 99) -> DataFrame:
+def class_sample(spark: SparkSession, data_dir: str, n_0: int = 2000, n_1: int = 2000, seed: int = 99) -> DataFrame:
     """Exactly n_0 non-defaulters and n_1 defaulters, seeded and without replacement.
 
-    An explicit size larger than its class is an error.  Left out, a size
-    is 2000, or the whole class when it is smaller.
+    A size larger than its class is an error.
     """
     app = read_table(spark, data_dir, "application_train").select(KEY, LABEL)
-    counts = sampling.class_counts(app, LABEL)
-    sizes = {0: n_0 if n_0 is not None else min(DEFAULT_CLASS_SAMPLE, counts.get(0, 0)),
-             1: n_1 if n_1 is not None else min(DEFAULT_CLASS_SAMPLE, counts.get(1, 0))}
-    return sampling.class_sample(app, KEY, LABEL, sizes, seed)
+    return sampling.class_sample(app, KEY, LABEL, {0: n_0, 1: n_1}, seed)
 
 
 def experiment_folds(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFrame:

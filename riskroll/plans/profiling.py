@@ -146,6 +146,27 @@ def repeated_credit_months(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n_status") > 1).alias("is_conflict")))
 
 
+#: History tables whose key has two columns.
+COMPOSITE_KEYS = {"bureau_balance": ("SK_ID_BUREAU", "MONTHS_BALANCE"), "pos_cash_balance": ("SK_ID_PREV", "MONTHS_BALANCE"),
+                  "installments_payments": ("SK_ID_PREV", "NUM_INSTALMENT_NUMBER")}
+
+
+def composite_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite keys of the history tables with more than one row, and how many of the rows differ.
+
+    Equal rows are counted first, so the second count sees each different row once.
+    """
+    parts = []
+    for name, (record, sequence) in COMPOSITE_KEYS.items():
+        table = read_table(spark, data_dir, name)
+        parts.append(
+            table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(F.col(record).alias("record_id"), F.col(sequence).alias("sequence_no"))
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")).filter("n_rows > 1")
+            .select(F.lit(name).alias("table_name"), "record_id", "sequence_no", "n_rows", "n_distinct_rows"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def applicant_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per applicant in each history table, for coverage and skew checks."""
     spine = (read_table(spark, data_dir, "application_train").select(KEY, F.lit("train").alias("sample"))

@@ -31,9 +31,7 @@ def score_applicants(spark: SparkSession, data_dir: str, run_id: str | None = No
                      store_root: str | None = None) -> DataFrame:
     """Predictions for every application_test applicant under the newest (or given) run."""
     store = RunStore(spark, store_root)
-    config = store.latest_config()
-    if run_id is not None and run_id != config["version"]:
-        config = {"version": run_id, "probability_threshold": config["probability_threshold"]}
+    config = store.config_of(run_id)
     version = config["version"]
     pipeline = PipelineModel.load(store.pipeline_path(version))
     features = feature_frame(spark, data_dir, "application_test", include_ratio=False)

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from riskroll import build_id
 from riskroll.operators import metrics, prep, sampling
 from riskroll.operators.matrix import ModelMatrix, TopFeatureSelector
-from riskroll.operators.models import DEFAULT_TRAINING_CONFIG, build_classifier, prob_one
+from riskroll.operators.models import DEFAULT_TRAINING_CONFIG, build_classifier, check_model, prob_one
 from riskroll.plans.preparation import training_choices
 from riskroll.sources.schemas import KEY, LABEL
-from riskroll.sources.store import RunStore, new_run_id
+from riskroll.sources.store import RunStore, new_run_id, source_name
 
 SCORING_THRESHOLD = 0.4   # published with the run, used by scoring
 REPORT_THRESHOLD = 0.5    # used by the evaluation report
@@ -36,7 +36,7 @@ def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
             config: dict | None = None, seed: int = 99) -> tuple[PipelineModel, DataFrame, dict]:
     """Fit and save the pipeline of one run; returns it, the written folds and the run state."""
     config = config or DEFAULT_TRAINING_CONFIG
-    build_classifier(config)  # an unknown model name fails before any work is done
+    check_model(config)  # an unknown model name fails before any work is done
     table, choices = training_choices(spark, data_dir)
     dropper = prep.ColumnDropper(dropCols=choices.dropped())
     prepared = dropper.transform(choices.cleaner.transform(table))
@@ -56,7 +56,7 @@ def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
     pipeline.write().overwrite().save(store.pipeline_path(run_id))
 
     state = {
-        "run_id": run_id, "source": os.path.abspath(data_dir), "config": config,
+        "run_id": run_id, "source": source_name(data_dir), "config": config,
         "unsupported_settings": spec.notes,
         "roles": {"numeric": choices.numeric(), "string": choices.strings()},
         "dropped": {"listed": choices.cleaner.getOrDefault("listedDrops"),
@@ -71,10 +71,17 @@ def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
     return pipeline, data, state
 
 
-def evaluate(pipeline: PipelineModel, data: DataFrame, run_id: str) -> DataFrame:
-    """Per fold: exact quotas, exact AUC and class-1 metrics at prob > 0.5."""
-    scored = pipeline.transform(data).select("fold", LABEL, prob_one().alias("prob"))
-    scored = scored.checkpoint(eager=True)
+def scores_path(store: RunStore, run_id: str) -> str:
+    return os.path.join(store.run_dir(run_id), "scores")
+
+
+def evaluate(pipeline: PipelineModel, data: DataFrame, run_id: str, path: str) -> DataFrame:
+    """Per fold: exact quotas, exact AUC and class-1 metrics at prob > 0.5.
+
+    The probabilities are written to path, as the pipeline gave them before it was saved.
+    """
+    pipeline.transform(data).select(KEY, "fold", LABEL, prob_one().alias("prob")).write.parquet(path)
+    scored = data.sparkSession.read.parquet(path)
     auc = metrics.exact_auc(scored, "prob", LABEL, by=["fold"])
     rep = metrics.confusion(scored, (F.col("prob") > REPORT_THRESHOLD).cast("int"), LABEL, by=["fold"])
     return (auc.join(rep, "fold")
@@ -88,7 +95,7 @@ def train_default_model(spark: SparkSession, data_dir: str, config: dict | None
     store = RunStore(spark, store_root)
     run_id = new_run_id()
     pipeline, data, state = fit_run(spark, data_dir, store, run_id, config, seed)
-    report = evaluate(pipeline, data, run_id).collect()
+    report = evaluate(pipeline, data, run_id, scores_path(store, run_id)).collect()
     eval_auc = next((r["auc"] for r in report if r["fold"] == "eval"), None)
     store.append_history([(run_id, eval_auc, state["source"])],
                          "run_id string, eval_auc double, source string")
@@ -113,20 +120,16 @@ if __name__ == "__main__":
 
 def saved_model_roundtrip(spark: SparkSession, data_dir: str | None = None, run_id: str | None = None,
                           store_root: str | None = None) -> DataFrame:
-    """Save a run's fitted pipeline again, reload it in a new session and compare eval scores.
+    """Load a run's saved pipeline in a new session and compare its eval scores with those before saving.
 
     Returns one row: eval applicants scored and how many probabilities differ at all.
     """
     store = RunStore(spark, store_root)
     version = run_id or store.latest_config()["version"]
-    before = PipelineModel.load(store.pipeline_path(version))
-    copy_path = os.path.join(store.run_dir(version), "roundtrip")
-    before.write().overwrite().save(copy_path)
-    other = spark.newSession()
-    after = PipelineModel.read().session(other).load(copy_path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(store.pipeline_path(version))
     rows = spark.read.parquet(store.dataset_path(version)).filter(F.col("fold") == "eval")
-    a = before.transform(rows).select(KEY, prob_one().alias("p_before"))
-    b = after.transform(rows).select(KEY, prob_one().alias("p_after"))
+    a = spark.read.parquet(scores_path(store, version)).filter(F.col("fold") == "eval").select(KEY, F.col("prob").alias("p_before"))
+    b = loaded.transform(rows).select(KEY, prob_one().alias("p_after"))
     return (a.join(b, KEY, "full_outer")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(~F.col("p_before").eqNullSafe(F.col("p_after"))).alias("n_different")))

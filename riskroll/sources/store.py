@@ -29,6 +29,11 @@ def new_run_id() -> str:
     return time.strftime("%Y_%m_%d_%H_%M_%S", time.gmtime())
 
 
+def source_name(path: str) -> str:
+    """A folder's lasting name: a URI as it is, a local path from the root."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 class RunStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -67,7 +72,7 @@ class RunStore:
         """A short stable key of a source folder, for per-source streams and caches."""
         import hashlib
 
-        return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+        return hashlib.sha1(source_name(path).encode()).hexdigest()[:12]
 
     def exists(self, path: str) -> bool:
         fs, hpath = self._fs(path)
@@ -120,6 +125,15 @@ class RunStore:
             raise FileNotFoundError(f"no published scoring config under {self.published_path}")
         return max(configs, key=lambda c: c["version"])
 
+    def config_of(self, version: str | None = None) -> dict:
+        """The published config of one run, by default the newest; an unknown run is an error."""
+        if version is None:
+            return self.latest_config()
+        rows = self.published().filter(F.col("run_id") == version).select("value").collect()
+        if not rows:
+            raise FileNotFoundError(f"run {version} has no published scoring config")
+        return json.loads(rows[-1]["value"])
+
     # ---------------------------------------------------------- history
     def append_history(self, rows: list[tuple], schema: str) -> None:
         self.spark.createDataFrame(rows, schema).write.mode("append").parquet(self.history_path)

@@ -89,6 +89,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalise(read_raw(spark, data_dir, name), name)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A source table as a stream of its files, NaN read as null.
+
+    The table is a folder ``<name>.parquet`` of part files, or files in data_dir that start with
+    its name.  max_files bounds the files of one batch.
+    """
+    folder = table_path(data_dir, name)
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(table_schema(name))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return normalise(reader.parquet(folder), name)
+    return normalise(reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir), name)
+
+
 def read_tables(spark: SparkSession, data_dir: str,
                 names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}

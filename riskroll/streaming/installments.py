@@ -17,18 +17,8 @@ from pyspark.sql import functions as F
 
 from riskroll.operators import credit
 from riskroll.session import store_dir
-from riskroll.sources.schemas import KEY, table_schema
-from riskroll.sources.tables import normalise, read_table
-
-
-def payment_stream(spark: SparkSession, source_dir: str, name: str = "installments_payments",
-                   max_files: int | None = None) -> DataFrame:
-    """Rows of ``<name>.parquet`` files arriving in ``source_dir``, NaN read as null."""
-    reader = (spark.readStream.schema(table_schema(name))
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return normalise(reader.parquet(source_dir), name)
+from riskroll.sources.schemas import KEY
+from riskroll.sources.tables import read_table, stream_table
 
 
 def running_sums(payments: DataFrame) -> DataFrame:
@@ -40,20 +30,21 @@ def running_sums(payments: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
         max_files: int | None = None) -> None:
-    """Process every file available now, updating the per-applicant table, then stop."""
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        # Complete output: the batch is the whole current table, so rewriting is idempotent.
-        batch.write.mode("overwrite").parquet(table_dir)
+    """Process every file available now, writing the sums of the applicants that changed, then stop."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again replaces its own folder only.
+        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
 
-    query = (running_sums(payment_stream(spark, source_dir, max_files=max_files))
-             .writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    query = (running_sums(stream_table(spark, source_dir, "installments_payments", max_files))
+             .writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def behaviour_table(spark: SparkSession, applicants: DataFrame, table_dir: str) -> DataFrame:
     """One row per applicant from the streamed sums; null where no complete row arrived."""
-    sums = spark.read.parquet(table_dir)
+    sums = (spark.read.parquet(table_dir).groupBy(KEY)
+            .agg(F.max_by(F.struct("n_rows", "sum_delay", "n_short"), "batch").alias("s")).select(KEY, "s.*"))
     out = applicants.select(KEY).join(sums, KEY, "left")
     return out.select(KEY, (F.col("sum_delay") / F.col("n_rows")).alias("mean_day_of_payment_bf_deadline"),
                       (F.col("n_short") / F.col("n_rows")).alias("ratio_payment_short"))

@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 
 from riskroll.operators import credit
 from riskroll.operators.models import prob_one
-from riskroll.sources.schemas import HISTORY_TABLES, KEY, table_schema
+from riskroll.sources.schemas import HISTORY_TABLES, KEY
 from riskroll.sources.store import RunStore
-from riskroll.sources.tables import normalise, read_table
+from riskroll.sources.tables import read_table, stream_table
 
 
-def frozen_history(spark: SparkSession, data_dir: str, path: str) -> list:
-    """Aggregate the history tables once, write them, and return the written blocks."""
+def frozen_history(spark: SparkSession, data_dir: str, path: str, store: RunStore) -> list:
+    """The history tables, aggregated and written when the stream first started."""
     t = {n: read_table(spark, data_dir, n) for n in HISTORY_TABLES}
     blocks = credit.history_blocks(t["bureau"], t["bureau_balance"], t["previous_application"],
                                    t["pos_cash_balance"], t["installments_payments"])
     frozen = []
     for i, (block, measures) in enumerate(blocks):
         target = os.path.join(path, f"block{i}")
-        block.write.mode("overwrite").parquet(target)
+        if not store.exists(os.path.join(target, "_SUCCESS")):
+            block.write.mode("overwrite").parquet(target)
         frozen.append((spark.read.parquet(target), measures))
     return frozen
 
@@ -39,18 +40,14 @@ def score_applicants_stream(spark: SparkSession, data_dir: str, run_id: str | No
                             store_root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Score every application_test file available now and return the run's streamed output."""
     store = RunStore(spark, store_root)
-    config = store.latest_config()
-    version = run_id or config["version"]
+    config = store.config_of(run_id)
+    version = config["version"]
     threshold = float(config["probability_threshold"])
     work = os.path.join(store.root, "streams", "scoring", f"{version}_{store.path_key(data_dir)}")
     pipeline = PipelineModel.load(store.pipeline_path(version))
-    blocks = frozen_history(spark, data_dir, os.path.join(work, "history"))
+    blocks = frozen_history(spark, data_dir, os.path.join(work, "history"), store)
 
-    reader = (spark.readStream.schema(table_schema("application_test"))
-              .option("pathGlobFilter", "application_test*.parquet"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    apps = normalise(reader.parquet(data_dir), "application_test")
+    apps = stream_table(spark, data_dir, "application_test", max_files)
     features = credit.assemble(apps, blocks, with_label=False, include_ratio=False,
                                keep_application_columns=True)
     scored = pipeline.transform(features).select(KEY, prob_one().alias("prob"))

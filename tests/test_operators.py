@@ -256,3 +256,49 @@ def test_csv_tables_read_like_parquet(spark, sf0001, scratch_dir):
         for c, v in b[k].asDict().items():
             w = a[k][c]
             assert (v is None and w is None) or w == pytest.approx(v, rel=1e-12), (k, c)
+
+
+def test_exact_quantiles_with_a_value_that_most_rows_share(spark):
+    values = [0.0] * 700 + [float(v) for v in range(1, 301)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    probs = [0.0, 0.25, 0.6999, 0.7, 0.75, 0.9, 1.0]
+    n, got = exact_quantiles(df, ["x"], probs, cap=5)[((), "x")]
+    assert n == 1000
+    assert got == pytest.approx([_interp_quantile(values, p) for p in probs])
+
+
+def test_class_sample_never_shrinks(spark, sf0001):
+    from riskroll.plans import preparation
+
+    with pytest.raises(ValueError):
+        preparation.class_sample(spark, sf0001)
+    sizes = preparation.class_sample(spark, sf0001, n_0=20, n_1=3).groupBy("TARGET").count().collect()
+    assert {r["TARGET"]: r["count"] for r in sizes} == {0: 20, 1: 3}
+
+
+def test_composite_key_duplicates(spark, odd_dir):
+    from collections import Counter, defaultdict
+
+    from riskroll.plans import profiling
+    from riskroll.sources.tables import read_table
+
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in profiling.composite_key_duplicates(spark, odd_dir).collect()}
+    want = {}
+    for name, key in profiling.COMPOSITE_KEYS.items():
+        rows = defaultdict(Counter)
+        for r in read_table(spark, odd_dir, name).collect():
+            rows[r[key[0]], r[key[1]]][tuple(r)] += 1
+        want |= {(name, *k): (sum(c.values()), len(c)) for k, c in rows.items() if sum(c.values()) > 1}
+    assert found == want and want
+
+
+def test_classifier_settings():
+    from riskroll.operators.models import build_classifier, check_model
+
+    whole = {"model": "xgb", "hyperparameters": {"colsample_bytree": 1}}
+    assert build_classifier(whole).estimator.getFeatureSubsetStrategy() == "all"
+    leaves = {"model": "dt", "hyperparameters": {"min_samples_leaf": 0.01}}
+    check_model(leaves)
+    assert build_classifier(leaves, n_rows=1234).estimator.getMinInstancesPerNode() == 13
+    with pytest.raises(ValueError):
+        check_model({"model": "svm"})

@@ -39,9 +39,9 @@ def _cond_value(nodes, nid, x, subset):
     left, right = nodes[node["leftChild"]], nodes[node["rightChild"]]
     if f in subset:
         return _cond_value(nodes, left["id"] if x[f] <= t else right["id"], x, subset)
-    cover = node["impurityStats"][0]
-    return (left["impurityStats"][0] * _cond_value(nodes, left["id"], x, subset)
-            + right["impurityStats"][0] * _cond_value(nodes, right["id"], x, subset)) / cover
+    rows = [n["impurityStats"][0] if len(n["impurityStats"]) == 3 else sum(n["impurityStats"]) for n in (node, left, right)]
+    return (rows[1] * _cond_value(nodes, left["id"], x, subset)
+            + rows[2] * _cond_value(nodes, right["id"], x, subset)) / rows[0]
 
 
 def _brute_shap(trees, weights, x, k, scale):

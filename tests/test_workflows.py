@@ -80,3 +80,20 @@ def test_shap_values_add_up_to_the_model_log_odds(spark, trained):
     for r in scored.collect():
         p = float(r["probability"][1])
         assert got[r[KEY]] == pytest.approx(math.log(p / (1 - p)), abs=1e-7)
+
+
+def test_payment_stream_of_a_folder_table_goes_on_with_new_files(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(source, "installments_payments.parquet"))
+    table = os.path.join(scratch_dir, "installments_payments.parquet")
+    applicants = spark.read.parquet(os.path.join(source, "application_train.parquet"))
+    applicants.write.parquet(os.path.join(scratch_dir, "application_train.parquet"))
+    work = os.path.join(scratch_dir, "stream")
+    for part in range(3):  # each applicant's payments arrive over several runs
+        rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == part).repartition(2).write.mode("append").parquet(table)
+        streamed = {r[KEY]: r for r in
+                    installments.installment_behaviour_stream(spark, scratch_dir, work, max_files=1).collect()}
+    batch = {r[KEY]: r for r in history.installment_behaviour(spark, source).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(_close(streamed[k][c], r[c]) for k, r in batch.items()
+               for c in ("mean_day_of_payment_bf_deadline", "ratio_payment_short"))
