@@ -41,11 +41,11 @@ _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 #: In the order in which spans with the same start are listed.
 RULES = (
     Rule("assign", _ASSIGN, 2, 6),
-    Rule("access", "AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", "[0-9a-f]+", 0, 24),
+    Rule("access", "AKIA[A-Z0-9]{16,}"),  # the length is in the pattern, else every short run is a match to place
+    Rule("hex", "[0-9a-f]{24,}"),
     Rule("key_block", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@"),
+    Rule("url_login", r"(?:https?|ftp|ssh|postgresql|mysql|mongodb|redis|amqp)://[^\s/:@]+:[^\s/:@]+@"),
 )
 
 
