@@ -22,7 +22,7 @@ from riskroll.session import ship_package
 
 BUCKETS = 1 << 16
 #: Labelled rows that a fit may use, by class; they are chosen by a hash of the id.
-MOST_TOXIC, MOST_CLEAN = 2000, 6000
+MOST_TOXIC, MOST_CLEAN = 1500, 2500
 _WORD = re.compile(r"[^\W_]+(?:['@$!*0-9]+[^\W_]+)*")
 
 
@@ -146,7 +146,7 @@ def toxicity(text: Column, model: Model) -> Column:
         out: list[float] = []
         for start in range(0, len(texts), 256):
             split = [words_of(t) for t in texts.slice(start, 256).to_pylist()]
-            if len(known) > 500_000:
+            if len(known) > 250_000:
                 known.clear()
             new = sorted(set(chain.from_iterable(split)) - known.keys())
             if new:
