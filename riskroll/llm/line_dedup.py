@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskroll.llm.common import row_key, sized, unused, written
+from riskroll.llm.common import BROADCAST_ROWS, row_key, sized, unused, written
 
 SKETCH_BITS = 12
 #: Share of a text's characters in shared lines from which it is a copy of a page, not a page with boilerplate.
@@ -66,11 +66,13 @@ def drop_shared_lines(docs: DataFrame, least_sites: int = 3, id_col: str = "doc_
             F.sum("chars").alias("chars"),
             F.collect_set(F.when(~F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("place"))).alias("places")))
     names = {c: unused(docs, c) for c in ("row_key", "chars", "places")}
-    cuts = cuts.select(*[F.col(c).alias(n) for c, n in names.items()])
     key, chars, places = names.values()
+    cuts = written(cuts.filter(F.size("places") > 0).select(*[F.col(c).alias(n) for c, n in names.items()]), "line-cuts")
+    if (cuts.agg(F.sum(F.size(places) + 4)).first()[0] or 0) <= 4 * BROADCAST_ROWS:  # counted in numbers, as rows differ in size
+        cuts = F.broadcast(cuts)
     text = F.col(f"`{text_col}`")
-    cut = F.col(chars).isNotNull() & (F.col(chars) < COPY_SHARE * F.length(text)) & (F.size(places) > 0)
-    joined = docs.withColumn(key, row_key(F.col(f"`{id_col}`"), text)).join(written(cuts, "line-cuts"), key, "left")
+    cut = F.col(chars).isNotNull() & (F.col(chars) < COPY_SHARE * F.length(text))
+    joined = docs.withColumn(key, row_key(F.col(f"`{id_col}`"), text)).join(cuts, key, "left")
     columns = [F.when(cut, _without(text, F.col(places))).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
                for c in docs.columns]
     return joined.select(*columns, *([F.when(cut, F.size(places)).otherwise(0).alias(removed)] if removed else []))

@@ -28,6 +28,9 @@ MISS = 1e-6
 #: Documents and runs of words that one block of a family may hold.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 
+#: Shared bands, of two numbers each, that are broadcast instead of dealing out all bands again; 16 MB.
+SHARED_BANDS = 1_000_000
+
 _U64 = np.uint64
 
 
@@ -187,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = signed.select("node", F.explode("bands").alias("band"))
     shared = written(bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                      .filter("low <> high").select("band", "low"), "bands")
-    families = components(bands.join(sized(shared), "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    families = components(bands.join(sized(shared, SHARED_BANDS), "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
     members = written(
         signed.join(sized(families), "node").groupBy("node", "root")
