@@ -186,6 +186,6 @@ def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
 
     def run(arrays: pa.Array) -> pa.Array:
         model = _model(name)
-        return pa.array([None if not a.is_valid else model.decode(a.values.to_pylist()) for a in arrays], pa.string())
+        return pa.array([None if not a.is_valid else model.decode(a.values.to_numpy().tolist()) for a in arrays], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
