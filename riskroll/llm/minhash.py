@@ -38,7 +38,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, remembered for a bounded number of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
+        if len(self) > 60_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -144,11 +144,15 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         block = np.zeros((count, min(width, int(column[-1]) + 1 - low)), np.float32)
         block[owner[here], column[here] - low] = 1
         common += block @ block.T
-    link = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    link = np.empty((count, count), bool)
+    rows = [slice(k, k + 256) for k in range(0, count, 256)]  # the wide numbers exist for a few rows at a time
+    for r in rows:
+        both = common[r].astype(np.float64)
+        link[r] = 100 * both >= percent * (sizes[r, None] + sizes - both)
     np.fill_diagonal(link, True)
     root = np.arange(count)
     while True:
-        near = np.where(link, root[None, :], count).min(axis=1)
+        near = np.concatenate([np.where(link[r], root, count).min(axis=1) for r in rows])
         if (near == root).all():
             return root
         root = near

@@ -76,7 +76,7 @@ class PieceModel:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two neighbouring pieces are the encoding of their own concatenation."""
-        if len(self.pairs) > 400_000:
+        if len(self.pairs) > 150_000:
             self.pairs.clear()
         pieces = [self.names[left], self.names[right]]
         self.pairs[left << 20 | right] = found = self.merge("".join(pieces)) == pieces
@@ -137,7 +137,7 @@ class PieceModel:
         if not text:
             return np.empty(0, np.int32)
         known = self.known
-        if len(known) > 250_000:
+        if len(known) > 80_000:
             known.clear()
         parts = []
         for part in self.stretch.findall(self.prefix + text.replace(" ", SPACE)):

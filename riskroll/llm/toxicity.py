@@ -146,7 +146,7 @@ def toxicity(text: Column, model: Model) -> Column:
         out: list[float] = []
         for start in range(0, len(texts), 256):
             split = [words_of(t) for t in texts.slice(start, 256).to_pylist()]
-            if len(known) > 250_000:
+            if len(known) > 60_000:
                 known.clear()
             new = sorted(set(chain.from_iterable(split)) - known.keys())
             if new:
