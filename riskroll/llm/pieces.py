@@ -76,7 +76,7 @@ class PieceModel:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two neighbouring pieces are the encoding of their own concatenation."""
-        if len(self.pairs) > 150_000:
+        if len(self.pairs) > 400_000:
             self.pairs.clear()
         pieces = [self.names[left], self.names[right]]
         self.pairs[left << 20 | right] = found = self.merge("".join(pieces)) == pieces
@@ -137,7 +137,7 @@ class PieceModel:
         if not text:
             return np.empty(0, np.int32)
         known = self.known
-        if len(known) > 80_000:
+        if len(known) > 250_000:
             known.clear()
         parts = []
         for part in self.stretch.findall(self.prefix + text.replace(" ", SPACE)):
@@ -173,9 +173,12 @@ def encode(spark: SparkSession, text: Column, model_path: str) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         model = _model(name)
-        found = [model.encode(t) for start in range(0, len(texts), 256) for t in texts.slice(start, 256).to_pylist()]
-        offsets = np.concatenate(([0], np.cumsum([len(f) for f in found], dtype=np.int64))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        ids, offsets = bytearray(), [0]  # one buffer for the whole batch, so that its ids exist once
+        for start in range(0, len(texts), 256):
+            for text in texts.slice(start, 256).to_pylist():
+                ids += model.encode(text).tobytes()
+                offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return F.arrow_udf(run, "array<int>")(text)
 
