@@ -47,14 +47,15 @@ def null_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
 
 
 def column_null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows, spark = [], None
+    """Missing values of every column; the tables are counted in one job."""
+    out = None
     for name, df in tables.items():
-        spark = _spark(df)
-        n, nulls = null_counts(df)
-        for c in df.columns:
-            rows.append((name, c, n, nulls[c], (nulls[c] / n) if n else None))
-    return spark.createDataFrame(rows, "table_name string, column_name string, n_rows bigint, "
-                                       "n_null bigint, null_share double")
+        nulls = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("n_null")) for c in df.columns])
+        part = (df.agg(F.count(F.lit(1)).alias("n_rows"), nulls.alias("nulls")).select("n_rows", F.inline("nulls"))
+                .select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null",
+                        F.try_divide("n_null", "n_rows").alias("null_share")))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def _long_values(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +71,16 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def check_numeric(df: DataFrame, columns: Sequence[str], numeric: bool) -> None:
+    """A column of the other role, numeric or nominal, is an error."""
+    wrong = [c for c in columns if isinstance(df.schema[c].dataType, T.NumericType) != numeric]
+    if wrong:
+        raise TypeError(f"not {'numeric' if numeric else 'nominal'}: {', '.join(wrong)}")
+
+
 def nominal_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values, shares, distinct values and nulls of each text column."""
+    check_numeric(df, columns, False)
     counts = value_counts(df, columns)
     # Every row has one value (null included) per column, so a column's counts add up
     # to the table's rows: no separate count pass.
@@ -124,6 +134,7 @@ def _moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> l
 
 def numeric_profile(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Counts, mean, sample std, min, quartiles and max of each column."""
+    check_numeric(df, columns, True)
     r = _moments(df, columns)[0]
     if exact:
         qs = {c: v[1] for (g, c), v in exact_quantiles(df, columns, [0.25, 0.5, 0.75]).items()}
@@ -174,58 +185,44 @@ def measure_profile(df: DataFrame, measures: Mapping[str, F.Column]) -> DataFram
               "median double, q3 double, max double, n_below_minus_2 bigint")
 
 
-def _bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float, list[float], list[float]]:
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    lower = [lo + b * (hi - lo) / bins for b in range(bins)]
-    upper = [lo + (b + 1) * (hi - lo) / bins for b in range(bins)]
-    return lo, hi, lower, upper
+def _bin_index(v: F.Column, lo: F.Column, hi: F.Column, bins: int) -> F.Column:
+    """Bin of v under edge(b) <= v < edge(b + 1), the last bin closed; float edges are respected."""
+    def edge(b: F.Column) -> F.Column:
+        return lo + b * (hi - lo) / F.lit(bins)
 
-
-def _bin_index(v: F.Column, lo: float, hi: float, lower: list[float], upper: list[float],
-               bins: int) -> F.Column:
-    """Bin of v under lower <= v < upper, the last bin closed; float edges are respected."""
-    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) * bins / F.lit(hi - lo)), F.lit(0)),
-                    F.lit(bins - 1)).cast("int")
-    lo_arr = F.array(*[F.lit(x) for x in lower])
-    up_arr = F.array(*[F.lit(x) for x in upper])
-    down = F.when((guess > 0) & (v < F.element_at(lo_arr, guess + 1)), guess - 1).otherwise(guess)
-    return F.when((down < bins - 1) & (v >= F.element_at(up_arr, down + 1)), down + 1).otherwise(down)
+    guess = F.least(F.greatest(F.floor((v - lo) * bins / (hi - lo)), F.lit(0)), F.lit(bins - 1))
+    down = F.when((guess > 0) & (v < edge(guess)), guess - 1).otherwise(guess)
+    return F.when((down < bins - 1) & (v >= edge(down + 1)), down + 1).otherwise(down).cast("int")
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int, by: str | None = None) -> DataFrame:
-    """Equal-width histograms; per column (and group) bounds, empty bins listed with 0."""
+    """Equal-width histograms; per column (and group) bounds, empty bins listed with 0.
+
+    Every value meets the bounds of its column and group in a small table, so one expression serves all.
+    """
     spark = _spark(df)
-    keys = [by] if by else []
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
     aggs = []
     for i, c in enumerate(columns):
         aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    bounds = grouped.agg(*aggs).collect()
-    specs, pieces = [], []
-    for r in bounds:
-        g = r[by] if by else None
-        for i, c in enumerate(columns):
-            if r[f"lo{i}"] is None:
-                continue
-            lo, hi, lower, upper = _bin_edges(float(r[f"lo{i}"]), float(r[f"hi{i}"]), bins)
-            specs.append((g, c, lower, upper))
-            v = F.col(c).cast("double")
-            cond = F.col(c).isNotNull()
-            if by:
-                cond = cond & F.col(by).eqNullSafe(F.lit(g))
-            pieces.append(F.when(cond, F.struct(F.lit(len(specs) - 1).alias("s"),
-                                                _bin_index(v, lo, hi, lower, upper, bins).alias("bin"))))
+    specs = []
+    for r in (df.groupBy(by) if by else df.groupBy()).agg(*aggs).collect():
+        for i in range(len(columns)):
+            if r[f"lo{i}"] is not None:
+                lo, hi = float(r[f"lo{i}"]), float(r[f"hi{i}"])
+                specs.append((len(specs), r[by] if by else None, i, *((lo - 0.5, hi + 0.5) if lo == hi else (lo, hi))))
     if not specs:
         return spark.createDataFrame([], _hist_schema(by))
-    counts = (df.select(F.explode(F.filter(F.array(*pieces), lambda x: x.isNotNull())).alias("h"))
-              .groupBy("h.s", "h.bin").agg(F.count(F.lit(1)).alias("n")).collect())
-    got = {(r["s"], r["bin"]): r["n"] for r in counts}
-    rows = []
-    for s, (g, c, lower, upper) in enumerate(specs):
-        for b in range(bins):
-            key = (g,) if by else (c,)
-            rows.append((*key, b, lower[b], upper[b], got.get((s, b), 0)))
+    group_type = df.schema[by].dataType.simpleString() if by else "string"
+    ranges = spark.createDataFrame(specs, f"spec int, segment {group_type}, place int, lo double, hi double")
+    pairs = F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
+    group = F.col(by) if by else F.lit(None).cast("string")
+    values = df.select(group.alias("g"), F.inline(pairs)).filter("v is not null")
+    counts = (values.join(F.broadcast(ranges), (F.col("at") == F.col("place")) & F.col("g").eqNullSafe(F.col("segment")))
+              .groupBy("spec", _bin_index(F.col("v"), F.col("lo"), F.col("hi"), bins).alias("bin"))
+              .agg(F.count(F.lit(1)).alias("n")).collect())
+    got = {(r["spec"], r["bin"]): r["n"] for r in counts}
+    rows = [(g if by else columns[i], b, lo + b * (hi - lo) / bins, lo + (b + 1) * (hi - lo) / bins, got.get((s, b), 0))
+            for s, g, i, lo, hi in specs for b in range(bins)]
     return spark.createDataFrame(rows, _hist_schema(by))
 
 
@@ -268,10 +265,6 @@ def positive_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def missing_share(n_rows: int, nulls: int) -> float | None:
-    return nulls / n_rows if n_rows else None
-
-
 def sparse_cut(n_rows: int, threshold: float) -> int:
     """ceil(rows x threshold): a column with more nulls than this is sparse."""
     return math.ceil(n_rows * threshold)

@@ -3,9 +3,9 @@
 A window ``orderBy`` without ``partitionBy`` sends every row to one task.
 Here the rows are range-partitioned by a distributed sort instead, the
 sorted result is checkpointed (which fixes the range split and cuts the
-lineage, so a lost executor recomputes nothing inconsistent), and each
-partition's totals are prefix-summed on the driver.  The driver only ever
-holds one small row per (partition, group).
+lineage, so a lost executor recomputes nothing inconsistent), and the
+totals of each partition and group are summed up over the partitions
+before it: a table with one small row per (partition, group).
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-_MAX_OFFSET_ROWS = 2_000_000
+#: (partition, group) rows of a few numbers each that are broadcast; more are joined by a shuffle.
+_BROADCAST_ROWS = 200_000
 
 
 def _sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -51,27 +52,15 @@ def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str]
     Rows are ordered by ``groups`` first, then ``order``.  Group values must
     not be null.  The result keeps the input columns and adds ``cum_<value>``.
     """
-    spark = df.sparkSession
     ranked = _sorted(df, [F.col(g) for g in groups] + list(order))
     keys = ["_pid", *groups]
     totals = ranked.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-    rows = totals.collect()
-    if len(rows) > _MAX_OFFSET_ROWS:
-        raise ValueError("too many (partition, group) pairs for running totals")
-    rows.sort(key=lambda r: r["_pid"])
-    seen: dict[tuple, list[int]] = {}
-    offsets = []
-    for r in rows:
-        g = tuple(r[c] for c in groups)
-        acc = seen.setdefault(g, [0] * len(values))
-        offsets.append((r["_pid"], *g, *acc))
-        seen[g] = [a + (r[v] or 0) for a, v in zip(acc, values)]
-    schema = ", ".join(["_pid long"] + [f"{g} {dict(df.dtypes)[g]}" for g in groups]
-                       + [f"_off_{v} long" for v in values])
-    if not offsets:
-        return df.select("*", *[F.lit(None).cast("bigint").alias(prefix + v) for v in values])
-    offset_df = spark.createDataFrame(offsets, schema)
-    out = ranked.join(F.broadcast(offset_df), keys)
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_off_{v}") for v in values])
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= _BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    out = ranked.join(offsets, keys)
     w = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding,
                                                               Window.currentRow)
     cums = [(F.col(f"_off_{v}") + F.sum(v).over(w)).cast("bigint").alias(prefix + v)

@@ -56,26 +56,44 @@ def _ranked(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     return running_totals(one, [F.col("_h"), F.col(key)], ["_one"], groups=[label])
 
 
+def _split(df: DataFrame, key: str, label: str, seed: int, quotas: Sequence[Mapping], names: Sequence[str],
+           fold_col: str) -> DataFrame:
+    """Name the part of every row: each part takes its quota of every class, the last one the rest.
+
+    Only (label, key) is ranked.  The last key of each quota is a cut-off, and the rows themselves
+    are compared with it, without a shuffle.  Rows that repeat a key stay together.
+    """
+    ends = [{c: sum(q[c] for q in quotas[:k + 1]) for c in quotas[0]} for k in range(len(quotas))]
+    last = F.col("cum__one").isin(sorted({n for e in ends for n in e.values()}))
+    cuts = {(r[label], r["cum__one"]): (r["_h"], r[key])
+            for r in _ranked(df.select(key, label), key, label, seed).filter(last).collect()}
+    place = F.struct(F.xxhash64(F.lit(seed), F.col(key)).alias("h"), F.col(key).alias("k"))
+    key_type = df.schema[key].dataType
+    fold = F.lit(names[-1])
+    for end, name in reversed(list(zip(ends, names))):
+        inside = F.lit(False)
+        for c, n in end.items():
+            if n:
+                h, k = cuts[c, n]
+                inside = inside | ((F.col(label) == c) & (place <= F.struct(F.lit(h).alias("h"), F.lit(k).cast(key_type).alias("k"))))
+        fold = F.when(inside, F.lit(name)).otherwise(fold)
+    return df.withColumn(fold_col, fold)
+
+
 def stratified_split(df: DataFrame, key: str, label: str, share: float = 0.9, seed: int = 99,
                      names: Sequence[str] = ("train", "eval"), fold_col: str = "fold") -> DataFrame:
     """Every row with its part: the first gets floor(share x n) rows with exact class quotas."""
-    quotas = split_quotas(class_counts(df, label), share)
-    quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
-    ranked = _ranked(df, key, label, seed)
-    fold = F.when(F.col("cum__one") <= quota[F.col(label)], F.lit(names[0])).otherwise(F.lit(names[1]))
-    return ranked.select(*df.columns, fold.alias(fold_col))
+    return _split(df, key, label, seed, [split_quotas(class_counts(df, label), share)], names, fold_col)
 
 
 def three_way_split(df: DataFrame, key: str, label: str, seed: int = 99,
                     first: float = 0.8, second: float = 0.5,
                     names: Sequence[str] = ("train", "valid", "test")) -> DataFrame:
-    """train / valid / test: split off ``first``, then split the rest by ``second``."""
-    a = stratified_split(df, key, label, first, seed, (names[0], "_rest"))
-    a = a.checkpoint(eager=True)
-    head = a.filter(F.col("fold") == names[0])
-    rest = stratified_split(a.filter(F.col("fold") == "_rest").drop("fold"), key, label, second,
-                            seed, names[1:])
-    return head.unionByName(rest)
+    """train / valid / test: the quotas of ``first``, then those of ``second`` in what is left."""
+    counts = class_counts(df, label)
+    head = split_quotas(counts, first)
+    middle = split_quotas({c: n - head[c] for c, n in counts.items()}, second)
+    return _split(df, key, label, seed, [head, middle], names, "fold")
 
 
 def class_sample(df: DataFrame, key: str, label: str, sizes: Mapping, seed: int = 99) -> DataFrame:

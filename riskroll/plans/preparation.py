@@ -149,9 +149,9 @@ def clean_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson r between the 82 numeric columns of the training features."""
-    table = feature_frame(spark, data_dir, include_ratio=False)
-    cleaner = fit_cleaner(table)
-    cleaned = cleaner.transform(table)
+    checkpoint_dir(spark)
+    table = feature_frame(spark, data_dir, include_ratio=False).checkpoint(eager=True)
+    cleaned = fit_cleaner(table).transform(table)
     cols = [c for c in schemas.application_double_columns() if c in cleaned.columns] + FEATURE_NUMERICS
     return prep.pairwise_correlation(cleaned, cols)
 
@@ -254,7 +254,8 @@ def class_sample(spark: SparkSession, data_dir: str, n_0: int = 2000, n_1: int =
 
 def experiment_folds(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFrame:
     """The feature table with fold = train / valid / test (80/10/10, stratified)."""
-    table = feature_frame(spark, data_dir, include_ratio=True)
+    checkpoint_dir(spark)
+    table = feature_frame(spark, data_dir, include_ratio=True).checkpoint(eager=True)
     return sampling.three_way_split(table, KEY, LABEL, seed)
 
 

@@ -33,6 +33,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is stored: its Parquet file or folder, else its CSV file."""
+    path, csv_path = table_path(data_dir, name), os.path.join(data_dir, f"{name}.csv")
+    return csv_path if not _exists(spark, path) and _exists(spark, csv_path) else path
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A CSV table with a header row, its declared columns cast to their declared types.
 
@@ -74,12 +80,8 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table as stored (Parquet, else CSV), after the schema check."""
-    path = table_path(data_dir, name)
-    csv_path = os.path.join(data_dir, f"{name}.csv")
-    if not _exists(spark, path) and _exists(spark, csv_path):
-        df = read_csv_table(spark, csv_path, name)
-    else:
-        df = spark.read.parquet(path)
+    path = stored_path(spark, data_dir, name)
+    df = read_csv_table(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
     check_schema(df, name)
     return df
 

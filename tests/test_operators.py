@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskroll.functions.columns import category_label, clamp, nan_to_null, safe_ratio
-from riskroll.operators import metrics, prep, sampling
+from riskroll.operators import metrics, prep, profile, sampling
 from riskroll.operators.quantiles import approx_quantiles, exact_quantiles
 from riskroll.operators.ranking import global_positions, running_totals
 from riskroll.operators.rollup import Measure, roll_up
@@ -302,3 +302,41 @@ def test_classifier_settings():
     assert build_classifier(leaves, n_rows=1234).estimator.getMinInstancesPerNode() == 13
     with pytest.raises(ValueError):
         check_model({"model": "svm"})
+
+
+def test_three_way_split_cuts_one_order_at_exact_quotas(spark):
+    df = spark.createDataFrame([(i, int(i % 7 == 0)) for i in range(500)], "id long, y int")
+    folds = {r["id"]: (r["y"], r["fold"]) for r in sampling.three_way_split(df, "id", "y", seed=3).collect()}
+    assert len(folds) == 500
+    head = sampling.split_quotas({0: 428, 1: 72}, 0.8)
+    middle = sampling.split_quotas({c: n - head[c] for c, n in {0: 428, 1: 72}.items()}, 0.5)
+    for c in (0, 1):
+        assert list(folds.values()).count((c, "train")) == head[c]
+        assert list(folds.values()).count((c, "valid")) == middle[c]
+    two = {r["id"]: r["fold"] for r in sampling.stratified_split(df, "id", "y", 0.8, seed=3).collect()}
+    assert {i for i, f in two.items() if f == "train"} == {i for i, (_, f) in folds.items() if f == "train"}
+
+
+def test_histograms_respect_edges_groups_and_missing_values(spark):
+    rows = [("a", 0.0, 5.0), ("a", 0.1, 5.0), ("a", 0.3, None), (None, 1.0, None), (None, 3.0, None), (None, 0.7, None)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").withColumn("z", F.lit(None).cast("double"))
+    got = [(r["column_name"], r["bin"], r["lower"], r["upper"], r["n_rows"]) for r in profile.histograms(df, ["x", "y", "z"], 10).collect()]
+    want = []
+    for c, lo, hi, values in (("x", 0.0, 3.0, [r[1] for r in rows]), ("y", 4.5, 5.5, [5.0, 5.0])):
+        for b in range(10):
+            low, high = lo + b * (hi - lo) / 10, lo + (b + 1) * (hi - lo) / 10
+            want.append((c, b, low, high, sum(low <= v < high or (b == 9 and v == hi) for v in values)))
+    assert sorted(got) == want
+    grouped = profile.histograms(df, ["x"], 2, by="g").collect()
+    assert {(r["segment"], r["bin"]): r["n_rows"] for r in grouped} == {("a", 0): 2, ("a", 1): 1, (None, 0): 2, (None, 1): 1}
+
+
+def test_null_counts_of_empty_tables_and_wrong_roles(spark):
+    full = spark.createDataFrame([(1.0, "x"), (None, "")], "v double, s string")
+    got = {(r["table_name"], r["column_name"]): (r["n_rows"], r["n_null"], r["null_share"])
+           for r in profile.column_null_counts({"full": full, "empty": full.limit(0)}).collect()}
+    assert got == {("full", "v"): (2, 1, 0.5), ("full", "s"): (2, 0, 0.0), ("empty", "v"): (0, 0, None), ("empty", "s"): (0, 0, None)}
+    with pytest.raises(TypeError):
+        profile.numeric_profile(full, ["v", "s"])
+    with pytest.raises(TypeError):
+        profile.nominal_profile(full, ["v"])
