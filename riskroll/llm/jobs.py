@@ -37,7 +37,8 @@ def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as subword ids, and whether they decode to the same text: (doc_id, n_ids, ids, same)."""
     docs = table(spark, folder, "documents")
     coded = docs.select("doc_id", "text", pieces.encode(spark, F.col("text"), model_path()).alias("ids"))
-    back = pieces.decode(spark, F.col("ids"), model_path())
+    # The expression between the two functions keeps Spark from chaining them, which would encode every text twice.
+    back = pieces.decode(spark, F.coalesce("ids", F.array().cast("array<int>")), model_path())
     return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (back == F.coalesce("text", F.lit(""))).alias("same"))
 
 
