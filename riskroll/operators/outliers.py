@@ -51,30 +51,44 @@ def inside_fences(df: DataFrame, column: str) -> Column:
 class _FenceParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "columns to cap",
                       typeConverter=TypeConverters.toListString)
+    rowCols = Param(Params._dummy(), "rowCols", "columns whose outliers remove a training row",
+                    typeConverter=TypeConverters.toListString)
     fences = Param(Params._dummy(), "fences", "learned {column: [lower, upper]}",
                    typeConverter=TypeConverters.identity)
 
 
 class IqrCapper(Estimator, _FenceParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns IQR fences of the input columns; the model caps values to them."""
+    """Learns IQR fences of the input and row columns; the model caps the input columns to theirs."""
 
     @keyword_only
-    def __init__(self, inputCols: list[str] | None = None):
+    def __init__(self, inputCols: list[str] | None = None, rowCols: list[str] | None = None):
         super().__init__()
+        self._setDefault(rowCols=[])
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> IqrCapperModel:
-        fences = iqr_fences(df, self.getOrDefault("inputCols"))
-        return IqrCapperModel(inputCols=self.getOrDefault("inputCols"),
+        inputs, rows = self.getOrDefault("inputCols"), self.getOrDefault("rowCols")
+        fences = iqr_fences(df, [*inputs, *rows])
+        return IqrCapperModel(inputCols=inputs, rowCols=rows,
                               fences={c: list(v) for c, v in fences.items()})
 
 
 class IqrCapperModel(Model, _FenceParams, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, inputCols: list[str] | None = None, fences: dict | None = None):
+    def __init__(self, inputCols: list[str] | None = None, rowCols: list[str] | None = None,
+                 fences: dict | None = None):
         super().__init__()
+        self._setDefault(rowCols=[])
         self._set(**self._input_kwargs)
 
+    def training_rows(self, df: DataFrame) -> DataFrame:
+        """The rows whose row columns lie within their fences; for training only, as scoring keeps every row."""
+        fences = self.getOrDefault("fences")
+        for c in self.getOrDefault("rowCols"):
+            lower, upper = fences[c]
+            df = df.filter(F.lit(False) if lower is None else F.col(c).between(lower, upper))
+        return df
+
     def _transform(self, df: DataFrame) -> DataFrame:
         fences = self.getOrDefault("fences")
-        return df.withColumns({c: capped(c, *fences[c]) for c in fences})
+        return df.withColumns({c: capped(c, *fences[c]) for c in self.getOrDefault("inputCols") if c in df.columns})

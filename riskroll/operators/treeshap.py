@@ -24,14 +24,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PATH_FEATURES = 16
+#: Paths that test more features are not tabulated; their contributions are computed from each batch's patterns.
+TABULATED_FEATURES = 8
 
 
 @dataclass
 class LeafTable:
     features: np.ndarray      # unique feature indices on the path, shape (m,)
     tests: list               # (position in features, feature, threshold, goes_left)
-    table: np.ndarray         # contribution per follow-pattern, shape (2**m, m)
+    covers: np.ndarray        # cover fraction per feature, shape (m,)
+    value: float              # scaled output of the leaf
+    table: np.ndarray | None  # contribution per follow-pattern, shape (2**m, m), for short paths
 
 
 @dataclass
@@ -77,13 +80,17 @@ def leaf_contributions(z: np.ndarray) -> np.ndarray:
     contribution for a row whose follow-bits are the binary digits of p.
     """
     m = len(z)
-    patterns = np.arange(2 ** m)
-    o = ((patterns[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
-    w = np.zeros((2 ** m, m + 1))
-    _extend(w, 0, 1.0, np.ones(2 ** m))
+    return pattern_contributions(z, ((np.arange(2 ** m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float))
+
+
+def pattern_contributions(z: np.ndarray, o: np.ndarray) -> np.ndarray:
+    """The Shapley weights of the given follow-patterns ``o`` (patterns x features of the path)."""
+    n, m = o.shape
+    w = np.zeros((n, m + 1))
+    _extend(w, 0, 1.0, np.ones(n))
     for i in range(m):
         _extend(w, i + 1, z[i], o[:, i])
-    out = np.zeros((2 ** m, m))
+    out = np.zeros((n, m))
     for i in range(m):
         out[:, i] = _unwound_sum(w, m + 1, z[i], o[:, i]) * (o[:, i] - z[i])
     return out
@@ -116,11 +123,9 @@ def _tree_leaves(nodes: dict, scale: float) -> tuple[list[LeafTable], float]:
                 k = feats.index(f)
                 zs[k] *= z
                 tests.append((k, f, t, left))
-            if len(feats) > MAX_PATH_FEATURES:
-                raise ValueError("tree paths test too many distinct features for tabulation")
-            table = (leaf_contributions(np.asarray(zs)) * node["value"] * scale
-                     if feats else np.zeros((1, 0)))
-            leaves.append(LeafTable(np.asarray(feats, dtype=int), tests, table))
+            covers, value = np.asarray(zs, dtype=float), node["value"] * scale
+            table = leaf_contributions(covers) * value if 0 < len(feats) <= TABULATED_FEATURES else None
+            leaves.append(LeafTable(np.asarray(feats, dtype=int), tests, covers, value, table))
             continue
         cover = node["cover"]
         lz = nodes[node["left"]]["cover"] / cover if cover > 0 else 0.0
@@ -168,6 +173,10 @@ def shap_matrix(explainer: Explainer, x: np.ndarray) -> np.ndarray:
         follow = np.ones((x.shape[0], leaf.features.size), dtype=bool)
         for k, f, t, left in leaf.tests:
             follow[:, k] &= (x[:, f] <= t) if left else (x[:, f] > t)
+        if leaf.table is None:
+            patterns, idx = np.unique(follow, axis=0, return_inverse=True)
+            phi[:, leaf.features] += (pattern_contributions(leaf.covers, patterns.astype(float)) * leaf.value)[idx.reshape(-1)]
+            continue
         idx = follow.astype(np.int64) @ (1 << np.arange(leaf.features.size))
         phi[:, leaf.features] += leaf.table[idx]
     return phi

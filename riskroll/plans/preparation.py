@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskroll.functions.columns import category_label
 from riskroll.operators import credit, prep, sampling
 from riskroll.operators.matrix import ModelMatrix, ModelMatrixModel
+from riskroll.operators.outliers import IqrCapper, IqrCapperModel
 from riskroll.session import checkpoint_dir, store_dir
 from riskroll.sources import schemas
 from riskroll.sources.schemas import KEY, LABEL, LONG_NOMINALS, STRING_NOMINALS
@@ -41,6 +42,11 @@ def fit_cleaner(app: DataFrame) -> prep.ApplicationCleanerModel:
                                    threshold=0.02).fit(app)
 
 
+def fit_capper(app: DataFrame) -> IqrCapperModel:
+    """Outlier fences over all rows of the training applications."""
+    return IqrCapper(inputCols=schemas.OUTLIER_CAP_COLUMNS, rowCols=schemas.OUTLIER_FILTER_COLUMNS).fit(app)
+
+
 @dataclass
 class PreparedColumns:
     """The column choices made on the training applicants."""
@@ -49,6 +55,7 @@ class PreparedColumns:
     correlation_candidates: list[str]       # the numeric columns checked for correlation
     correlated: list[tuple[str, str, int]]  # (removed, removed_by, step)
     sparse: list[tuple[str, int, bool]]     # (column, nulls, removed)
+    capper: IqrCapperModel | None = None    # the outlier fences, if outliers are handled
 
     def dropped(self) -> list[str]:
         return ([c for c, _, _ in self.correlated] + [c for c, _, gone in self.sparse if gone])
@@ -96,17 +103,25 @@ def _cleaned_columns(cleaner: prep.ApplicationCleanerModel) -> list[str]:
             if f.name not in (KEY, LABEL) and f.name not in dropped]
 
 
-def training_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PreparedColumns]:
+def training_choices(spark: SparkSession, data_dir: str,
+                     handle_outliers: bool = False) -> tuple[DataFrame, PreparedColumns]:
     """The training feature frame and the column choices made on it.
 
+    With handle_outliers, rows with an outlying income are left out and the other outlier columns
+    are capped before any choice is made.
+
     The frame is checkpointed to the shared checkpoint folder: the fitting
     passes read it several times, and a lost executor then re-reads written
     rows instead of recomputing every history roll-up.
     """
     checkpoint_dir(spark)
     table = feature_frame(spark, data_dir, include_ratio=False).checkpoint(eager=True)
-    cleaner = fit_cleaner(table)
-    return table, prepared_columns(table, cleaner)
+    capper = fit_capper(table) if handle_outliers else None
+    if capper:
+        table = capper.transform(capper.training_rows(table))
+    choices = prepared_columns(table, fit_cleaner(table))
+    choices.capper = capper
+    return table, choices
 
 
 # -------------------------------------------------------------- jobs
@@ -117,13 +132,30 @@ def frequent_categories(spark: SparkSession, data_dir: str, threshold: float | i
                                     STRING_NOMINALS, threshold)
 
 
-def clean_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def outlier_treated_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and scoring applications with outliers handled by fences of the training rows.
+
+    Training rows with an outlying or missing income are left out; every scoring row stays.
+    """
+    train = read_table(spark, data_dir, "application_train")
+    capper = fit_capper(train)
+    columns = [KEY, *schemas.OUTLIER_FILTER_COLUMNS, *schemas.OUTLIER_CAP_COLUMNS]
+    test = read_table(spark, data_dir, "application_test")
+    return (capper.transform(capper.training_rows(train)).select(F.lit("train").alias("sample"), *columns)
+            .unionByName(capper.transform(test).select(F.lit("test").alias("sample"), *columns)))
+
+
+def clean_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       handle_outliers: bool = False) -> DataFrame:
     """Clean the training applications and report each column's fate.
 
     Writes the cleaned table and the frequent values of each kept nominal
     column below ``out_dir`` (default: ``clean_applications/`` in the run store).
     """
     app = read_table(spark, data_dir, "application_train")
+    if handle_outliers:
+        capper = fit_capper(app)
+        app = capper.transform(capper.training_rows(app))
     model = fit_cleaner(app)
     out_dir = out_dir or os.path.join(store_dir(spark), "clean_applications")
     model.transform(app).write.mode("overwrite").parquet(os.path.join(out_dir, "applications"))

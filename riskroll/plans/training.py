@@ -33,11 +33,12 @@ _METRICS_SCHEMA = ("run_id string, fold string, n_rows bigint, n_positive bigint
 
 
 def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
-            config: dict | None = None, seed: int = 99) -> tuple[PipelineModel, DataFrame, dict]:
+            config: dict | None = None, seed: int = 99,
+            handle_outliers: bool = False) -> tuple[PipelineModel, DataFrame, dict]:
     """Fit and save the pipeline of one run; returns it, the written folds and the run state."""
     config = config or DEFAULT_TRAINING_CONFIG
     check_model(config)  # an unknown model name fails before any work is done
-    table, choices = training_choices(spark, data_dir)
+    table, choices = training_choices(spark, data_dir, handle_outliers)
     dropper = prep.ColumnDropper(dropCols=choices.dropped())
     prepared = dropper.transform(choices.cleaner.transform(table))
     folds = sampling.stratified_split(prepared, KEY, LABEL, 0.9, seed, ("train", "eval"))
@@ -52,7 +53,7 @@ def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
     s_train = sampling.weight_column(selector.transform(m_train), LABEL, "weight")
     spec = build_classifier(config, "selected", LABEL, "weight", seed, n_rows=s_train.count())
     classifier = spec.estimator.fit(s_train)
-    pipeline = PipelineModel(stages=[choices.cleaner, dropper, matrix, selector, classifier])
+    pipeline = PipelineModel(stages=[*([choices.capper] if choices.capper else []), choices.cleaner, dropper, matrix, selector, classifier])
     pipeline.write().overwrite().save(store.pipeline_path(run_id))
 
     state = {
@@ -63,6 +64,7 @@ def fit_run(spark: SparkSession, data_dir: str, store: RunStore, run_id: str,
                     "near_constant": choices.cleaner.getOrDefault("nearConstant"),
                     "correlated": [c for c, _, _ in choices.correlated],
                     "sparse": [c for c, _, gone in choices.sparse if gone]},
+        "fences": choices.capper.getOrDefault("fences") if choices.capper else {},
         "categories": choices.cleaner.getOrDefault("frequentValues"),
         "vocabulary": matrix.getOrDefault("vocabulary"),
         "selected_features": selector.selected_names(),
@@ -90,11 +92,14 @@ def evaluate(pipeline: PipelineModel, data: DataFrame, run_id: str, path: str) -
 
 
 def train_default_model(spark: SparkSession, data_dir: str, config: dict | None = None,
-                        seed: int = 99, store_root: str | None = None) -> DataFrame:
-    """Train, evaluate, save and publish one run; one metrics row per fold."""
+                        seed: int = 99, store_root: str | None = None, handle_outliers: bool = False) -> DataFrame:
+    """Train, evaluate, save and publish one run; one metrics row per fold.
+
+    The outlier fences of handle_outliers are saved with the pipeline, so scoring applies the same.
+    """
     store = RunStore(spark, store_root)
     run_id = new_run_id()
-    pipeline, data, state = fit_run(spark, data_dir, store, run_id, config, seed)
+    pipeline, data, state = fit_run(spark, data_dir, store, run_id, config, seed, handle_outliers)
     report = evaluate(pipeline, data, run_id, scores_path(store, run_id)).collect()
     eval_auc = next((r["auc"] for r in report if r["fold"] == "eval"), None)
     store.append_history([(run_id, eval_auc, state["source"])],

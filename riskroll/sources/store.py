@@ -7,7 +7,7 @@ Layout below the store root (any Hadoop-compatible path):
 * ``datasets/<run_id>/fold=...``     features and labels of each fold
 * ``history``                        one appended row per training run
 * ``published/run_id=<run_id>``      scoring config, written last by a run
-* ``predictions/run_id=<run_id>``    scored applicants
+* ``predictions/run_id=<run_id>/origin=<origin>``  applicants scored in batch, or by a batch of a stream
 
 A run id is the run's start time as ``YYYY_MM_DD_HH_MM_SS`` (UTC), so
 the lexicographically greatest id is the newest.
@@ -139,14 +139,17 @@ class RunStore:
         self.spark.createDataFrame(rows, schema).write.mode("append").parquet(self.history_path)
 
     # ------------------------------------------------------ predictions
-    def write_predictions(self, df: DataFrame) -> None:
-        """Replace only the partitions of the run ids present in ``df``."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.predictions_path))
+    def write_predictions(self, df: DataFrame, origin: str = "batch") -> None:
+        """Replace only what this origin wrote for the run ids present in ``df``."""
+        (df.withColumn("origin", F.lit(origin)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id", "origin").parquet(self.predictions_path))
 
-    def predictions(self, run_id: str | None = None) -> DataFrame:
-        """Predictions of one run, by default the newest; partition pruning reads only it."""
+    def predictions(self, run_id: str | None = None, origin: str = "batch") -> DataFrame:
+        """Predictions of one run, by default the newest, from origins that start with ``origin``.
+
+        Partition pruning reads only these.
+        """
         df = self.spark.read.parquet(self.predictions_path)
         if run_id is None:
             run_id = df.agg(F.max("run_id")).first()[0]
-        return df.filter(F.col("run_id") == run_id)
+        return df.filter((F.col("run_id") == run_id) & F.col("origin").startswith(origin))

@@ -45,10 +45,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     Columns are matched by header name, in any order; an empty field is
     null.  Every value is read as text first, so a header that lacks a
     declared column fails the schema check rather than shifting columns.
+    Quoted values may hold line breaks, so a file is read by one task:
+    deliver a large table as a folder of files.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     present = set(raw.columns)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name)
+    cols = [F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name)
             for f in table_schema(name).fields if f.name in present]
     return raw.select(*cols)
 

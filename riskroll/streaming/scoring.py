@@ -4,7 +4,7 @@ The history tables and the version are fixed when the job starts: the
 history is aggregated once per applicant and written to the run store,
 and every micro-batch of applications is joined to it (a stream-static
 left join), run through the saved pipeline and appended to the run's
-prediction folder by Spark's exactly-once file sink.
+predictions.  A micro-batch that is run again replaces its own rows only.
 """
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ def score_applicants_stream(spark: SparkSession, data_dir: str, run_id: str | No
     scored = pipeline.transform(features).select(KEY, prob_one().alias("prob"))
     out = scored.select(KEY, (F.col("prob") > F.lit(threshold)).cast("int").alias("pred"), "prob",
                         F.lit(version).alias("run_id"))
-    sink = os.path.join(work, "predictions")
-    query = (out.writeStream.format("parquet").option("checkpointLocation",
-                                                       os.path.join(work, "_checkpoint"))
-             .partitionBy("run_id").trigger(availableNow=True).start(sink))
+    origin = f"stream-{store.path_key(data_dir)}-"
+    query = (out.writeStream.option("checkpointLocation", os.path.join(work, "_checkpoint"))
+             .foreachBatch(lambda batch, number: store.write_predictions(batch, f"{origin}{number}"))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink).select(KEY, "pred", "prob", "run_id")
+    return store.predictions(version, origin).select(KEY, "pred", "prob", "run_id")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskroll.plans import explain, history, scoring, training
+from riskroll.plans import explain, history, monitoring, scoring, training
 from riskroll.sources.store import RunStore
 from riskroll.streaming import installments
 from riskroll.streaming import scoring as stream_scoring
@@ -63,6 +63,18 @@ def test_batch_and_stream_scores_agree(spark, trained):
     assert all(pred == int(prob > threshold) for pred, prob in batch.values())
 
 
+def test_every_column_splits_the_held_out_fold_into_segments(spark, trained):
+    data_dir, report = trained
+    rows = monitoring.error_by_segment(spark, data_dir).collect()
+    sums = {}
+    for r in rows:
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["n_rows"]
+        own = sums.setdefault(r["column_name"], [0] * 4)
+        sums[r["column_name"]] = [a + r[c] for a, c in zip(own, ("tn", "fp", "fn", "tp"))]
+    assert len(sums) == 16 and len({tuple(s) for s in sums.values()}) == 1
+    assert sum(next(iter(sums.values()))) == report["eval"]["n_rows"]
+
+
 def test_saved_pipeline_reloads_to_the_same_scores(spark, trained):
     r = training.saved_model_roundtrip(spark).collect()[0]
     assert r["n_rows"] > 0 and r["n_different"] == 0
