@@ -57,6 +57,6 @@ def column_drift(train: DataFrame, test: DataFrame, nominal: Sequence[str], nume
         none_unseen = F.coalesce("n_unseen", F.lit(0)) if role == "nominal" else F.col("n_unseen")
         parts.append(totals.join(found, "column_name", "left").select(
             "column_name", F.lit(role).alias("role"),
-            (1 - _share("seen_train", "rows_train")).alias("null_share_train"),
-            (1 - _share("seen_test", "rows_test")).alias("null_share_test"), "distance", none_unseen.cast("bigint").alias("n_unseen")))
+            F.try_divide((F.col("rows_train") - F.col("seen_train")).cast("double"), F.col("rows_train").cast("double")).alias("null_share_train"),
+            F.try_divide((F.col("rows_test") - F.col("seen_test")).cast("double"), F.col("rows_test").cast("double")).alias("null_share_test"), "distance", none_unseen.cast("bigint").alias("n_unseen")))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
