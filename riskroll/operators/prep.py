@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskroll.operators.profile import null_counts, value_counts
+from riskroll.session import ship_package
 
 
 def frequency_cut(n_rows: int, threshold: float | int) -> int:
@@ -157,6 +158,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], tolerance: float
     r is 1 on the diagonal and null with fewer than two rows or a constant
     column on the pair's rows.
     """
+    ship_package(df.sparkSession)
     cols = list(columns)
     k = len(cols)
     data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])

@@ -24,6 +24,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskroll.session import ship_package
+
 #: Paths that test more features are not tabulated; their contributions are computed from each batch's patterns.
 TABULATED_FEATURES = 8
 
@@ -191,6 +193,7 @@ def explain(df: DataFrame, key: str, vector_col: str, raw_cols: list[str] | None
     """
     from pyspark.ml.functions import vector_to_array
 
+    ship_package(df.sparkSession)
     k = len(names)
     # One array column each: element-wise extraction would repeat the input plan per feature.
     cols = [F.col(key), vector_to_array(F.col(vector_col)).alias("x")]

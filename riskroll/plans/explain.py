@@ -36,7 +36,7 @@ def model_importances(spark: SparkSession, data_dir: str | None = None, run_id:
                       store_root: str | None = None) -> DataFrame:
     """The 20 inputs with the largest share of the boosted model's total split gain."""
     _, _, pipeline = load_run(spark, run_id, store_root)
-    selector, model = pipeline.stages[3], pipeline.stages[4]
+    selector, model = pipeline.stages[-2], pipeline.stages[-1]
     names = selector.selected_names()
     imp = [float(v) for v in model.featureImportances.toArray()]
     ranked = sorted(zip(names, imp), key=lambda p: (-p[1], p[0]))[:TOP]
@@ -48,7 +48,7 @@ def explained_rows(spark: SparkSession, store: RunStore, version: str, pipeline:
                    fold: str = "eval") -> DataFrame:
     """The fold's rows with the selected model input and the raw (null-keeping) values."""
     data = spark.read.parquet(store.dataset_path(version)).filter(F.col("fold") == fold)
-    cleaner, dropper, matrix, selector = pipeline.stages[:4]
+    cleaner, dropper, matrix, selector = pipeline.stages[:-1]
     prepared = selector.transform(matrix.transform(dropper.transform(cleaner.transform(data))))
     raw = matrix.raw_values()
     picked = selector.getOrDefault("indices")
@@ -60,7 +60,7 @@ def shap_values(spark: SparkSession, data_dir: str | None = None, run_id: str |
                 store_root: str | None = None, fold: str = "eval") -> DataFrame:
     """Per explained applicant and selected feature: value, log-odds contribution and base value."""
     store, version, pipeline = load_run(spark, run_id, store_root)
-    names = pipeline.stages[3].selected_names()
+    names = pipeline.stages[-2].selected_names()
     explainer = treeshap.explainer_from_saved(spark, _stage_path(store, version, pipeline, 4),
                                               len(names), output_scale=2.0)
     rows = explained_rows(spark, store, version, pipeline, fold)
