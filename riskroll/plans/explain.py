@@ -48,8 +48,8 @@ def explained_rows(spark: SparkSession, store: RunStore, version: str, pipeline:
                    fold: str = "eval") -> DataFrame:
     """The fold's rows with the selected model input and the raw (null-keeping) values."""
     data = spark.read.parquet(store.dataset_path(version)).filter(F.col("fold") == fold)
-    cleaner, dropper, matrix, selector = pipeline.stages[:-1]
-    prepared = selector.transform(matrix.transform(dropper.transform(cleaner.transform(data))))
+    matrix, selector = pipeline.stages[-3:-1]
+    prepared = PipelineModel(stages=pipeline.stages[:-1]).transform(data)
     raw = matrix.raw_values()
     picked = selector.getOrDefault("indices")
     return prepared.select(KEY, LABEL, "selected",
@@ -61,7 +61,7 @@ def shap_values(spark: SparkSession, data_dir: str | None = None, run_id: str |
     """Per explained applicant and selected feature: value, log-odds contribution and base value."""
     store, version, pipeline = load_run(spark, run_id, store_root)
     names = pipeline.stages[-2].selected_names()
-    explainer = treeshap.explainer_from_saved(spark, _stage_path(store, version, pipeline, 4),
+    explainer = treeshap.explainer_from_saved(spark, _stage_path(store, version, pipeline, len(pipeline.stages) - 1),
                                               len(names), output_scale=2.0)
     rows = explained_rows(spark, store, version, pipeline, fold)
     return treeshap.explain(rows, KEY, "selected", [f"_raw{j}" for j in range(len(names))],
