@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskroll.llm.common import BROADCAST_ROWS, row_key, sized, unused, written
+from riskroll.llm.minhash import near_duplicates
 
 SKETCH_BITS = 12
-#: Share of a text's characters in shared lines from which it is a copy of a page, not a page with boilerplate.
+#: Share of a text's characters in shared lines from which it may be a copy of a page, not a page with boilerplate.
 COPY_SHARE = 0.7
 
 
@@ -23,10 +24,11 @@ def _line_keys(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> Da
     """A row for each line with a visible character: its two hashes stand for the text between outer white space."""
     lines = docs.select(
         F.col(id_col).alias("doc_id"), F.col(site_col).cast("string").alias("site"),
-        row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
+        row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.length(text_col).alias("text_chars"),
+        F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
     bare = F.trim(F.regexp_replace("line", "[\t\r]", " "))
     return (lines.withColumn("line", bare).filter("line <> ''")
-            .select("doc_id", "site", "row_key", "place", F.length("line").alias("chars"),
+            .select("doc_id", "site", "row_key", "text_chars", "place", F.length("line").alias("chars"),
                     F.xxhash64("line").alias("line_a"), F.hash("line").alias("line_b")))
 
 
@@ -54,30 +56,38 @@ def drop_shared_lines(docs: DataFrame, least_sites: int = 3, id_col: str = "doc_
                       site_col: str = "source", removed: str | None = None) -> DataFrame:
     """docs with boilerplate lines taken out of the texts; all rows and other columns stay.
 
-    A line on least_sites sites or more stays only in the document with the smallest id.  Texts that
-    consist of such lines for the most part (COPY_SHARE) are copies of whole pages; they stay as they
-    are, for a comparison of whole documents.  Null and empty texts stay as they are.  removed names
-    a further column with the number of lines taken out.
+    A line on least_sites sites or more stays only in the document with the smallest id.  Copies of
+    whole pages stay as they are, for a comparison of whole documents: texts that consist of such
+    lines for the most part (COPY_SHARE) and have a near duplicate that stays as it is, too.  Null and
+    empty texts stay as they are.  removed names a further column with the number of lines taken out.
     """
     shared = written(line_spread(docs, least_sites, id_col, text_col, site_col), "shared-lines")
-    cuts = (
+    cuts = written(
         _line_keys(docs, id_col, text_col, site_col).join(sized(shared), ["line_a", "line_b"])
         .groupBy("row_key").agg(
-            F.sum("chars").alias("chars"),
-            F.collect_set(F.when(~F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("place"))).alias("places")))
-    names = {c: unused(docs, c) for c in ("row_key", "chars", "places")}
-    key, chars, places = names.values()
-    cuts = written(cuts.filter(F.size("places") > 0).select(*[F.col(c).alias(n) for c, n in names.items()]), "line-cuts")
+            (F.sum("chars") >= COPY_SHARE * F.max("text_chars")).alias("mostly"),
+            F.collect_set(F.when(~F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("place"))).alias("places")), "line-cuts")
+    copies = _copies(docs, cuts.filter("mostly or size(places) = 0").select("row_key"), id_col, text_col)
+    key, places = unused(docs, "row_key"), unused(docs, "places")
+    cuts = (cuts.filter("size(places) > 0").join(sized(copies), "row_key", "left_anti")
+            .select(F.col("row_key").alias(key), F.col("places").alias(places)))
     if (cuts.agg(F.sum(F.size(places) + 4)).first()[0] or 0) <= 4 * BROADCAST_ROWS:  # counted in numbers, as rows differ in size
         cuts = F.broadcast(cuts)
     text = F.col(f"`{text_col}`")
-    cut = F.col(chars).isNotNull() & (F.col(chars) < COPY_SHARE * F.length(text))
+    cut = F.col(places).isNotNull()
     joined = docs.withColumn(key, row_key(F.col(f"`{id_col}`"), text)).join(cuts, key, "left")
     columns = [F.when(cut, _without(text, F.col(places))).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
                for c in docs.columns]
     return joined.select(*columns, *([F.when(cut, F.size(places)).otherwise(0).alias(removed)] if removed else []))
 
 
+def _copies(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The keys (row_key) of texts that have a near duplicate among the texts of all keys; a repeated row is none."""
+    texts = docs.select(row_key(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("row_key"), F.col(f"`{text_col}`").alias("text"))
+    found = near_duplicates(written(texts.join(sized(keys), "row_key"), "copy-texts"), "row_key", "text")
+    return written(found.filter("doc_id <> component_id").select(F.explode(F.array("doc_id", "component_id")).alias("row_key")).distinct(), "copies")
+
+
 def _without(text: Column, places: Column) -> Column:
     """text without the lines at these places."""
     return F.array_join(F.filter(F.split(text, "\n"), lambda _, place: ~F.array_contains(places, place)), "\n")

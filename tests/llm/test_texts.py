@@ -37,6 +37,14 @@ def test_copies_of_pages_are_left_for_the_comparison_of_documents(corpus, senten
     assert set(texts(line_dedup.drop_shared_lines(docs)).values()) == {page}
 
 
+def test_pages_of_boilerplate_without_a_near_duplicate_are_cleaned(corpus, sentences):
+    notice, own = sentences(1, 60), [sentences(k, 15) for k in range(10, 14)]
+    page = "\n".join(sentences(k, 20) for k in range(20, 25))
+    docs = corpus([(k, f"{notice}\n{own[k]}", f"site{k}") for k in range(4)] + [(k, page, f"site{k}") for k in range(4, 8)])
+    found = texts(line_dedup.drop_shared_lines(docs))
+    assert found == {0: f"{notice}\n{own[0]}"} | {k: own[k] for k in range(1, 4)} | {k: page for k in range(4, 8)}
+
+
 def test_line_spread_is_exact_near_the_threshold(corpus):
     docs = corpus([(site * 10 + line, f"line {line}", f"site{site}") for line in range(1, 9) for site in range(line)])
     assert sorted(r.n_sites for r in line_dedup.line_spread(docs, 4).collect()) == [4, 5, 6, 7, 8]
