@@ -178,10 +178,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose sets of word runs have a Jaccard similarity of percent/100 or more.
 
     Returns (doc_id, n_shingles, component_id, kept, row_key), a row for each row of docs.
-    component_id is the smallest id that can be reached over links; kept marks it.  A text that is
-    null or has no words has an empty set, is linked with nothing and is kept.  Equal sets are one
-    node of the graph, whatever their number.  Rows with a null id take part; they are kept only if
-    no row of their group has an id.  Sets are told apart by 64-bit fingerprints.
+    component_id is the smallest id that can be reached over links; kept marks its row, and of several
+    texts under that id the one with the smallest row_key.  A text that is null or has no words has an
+    empty set, is linked with nothing and is kept.  Equal sets are one node of the graph, whatever
+    their number.  Rows with a null id take part; they are kept only if no row of their group has an
+    id.  Sets are told apart by 64-bit fingerprints.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -213,13 +214,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = written(
         signed.select("doc_id", "row_key", "n", "node").join(sized(groups), "node", "left")
         .withColumn("group", F.coalesce("group", "node")), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     smallest = written(labelled.filter("group is not null").groupBy("group")
-                       .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).filter("rows > 1"), "smallest")
+                       .agg(F.min(order).alias("first"), F.count("*").alias("rows")).filter("rows > 1")
+                       .select("group", F.col("first.doc_id").alias("first_id"), F.col("first.row_key").alias("first_key")), "smallest")
     return (
         labelled.join(sized(smallest), "group", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"), "row_key")
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select("doc_id", "n_shingles", "component_id", "kept", "row_key"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"),
+                F.coalesce(F.col("row_key") == F.col("first_key"), F.lit(True)).alias("kept"), "row_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

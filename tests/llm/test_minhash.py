@@ -59,6 +59,13 @@ def test_one_row_of_a_group_stays_with_all_columns(corpus, sentences):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_if_ids_are_repeated_or_null(corpus, sentences):
+    page, other = sentences(1, 100), sentences(2, 100)
+    docs = corpus([(1, page, "a"), (1, f"{page} more", "a"), (2, page, "b"), (None, other, "a"), (None, f"{other} more", "b")])
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "None"]
+
+
 def test_signatures_estimate_the_similarity():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 3000).astype(np.uint64)
