@@ -62,11 +62,14 @@ def drop_shared_lines(docs: DataFrame, least_sites: int = 3, id_col: str = "doc_
     empty texts stay as they are.  removed names a further column with the number of lines taken out.
     """
     shared = written(line_spread(docs, least_sites, id_col, text_col, site_col), "shared-lines")
-    cuts = written(
+    other = ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
+    found = (  # a set, as repeated rows have one row_key
         _line_keys(docs, id_col, text_col, site_col).join(sized(shared), ["line_a", "line_b"])
-        .groupBy("row_key").agg(
-            (F.sum("chars") >= COPY_SHARE * F.max("text_chars")).alias("mostly"),
-            F.collect_set(F.when(~F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("place"))).alias("places")), "line-cuts")
+        .groupBy("row_key").agg(F.max("text_chars").alias("text_chars"), F.collect_set(F.struct("place", "chars", other.alias("other"))).alias("lines")))
+    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+    cuts = written(found.select(
+        "row_key", (chars >= COPY_SHARE * F.col("text_chars")).alias("mostly"),
+        F.transform(F.filter("lines", lambda line: line["other"]), lambda line: line["place"]).alias("places")), "line-cuts")
     copies = _copies(docs, cuts.filter("mostly or size(places) = 0").select("row_key"), id_col, text_col)
     key, places = unused(docs, "row_key"), unused(docs, "places")
     cuts = (cuts.filter("size(places) > 0").join(sized(copies), "row_key", "left_anti")

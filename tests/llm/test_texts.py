@@ -45,6 +45,14 @@ def test_pages_of_boilerplate_without_a_near_duplicate_are_cleaned(corpus, sente
     assert found == {0: f"{notice}\n{own[0]}"} | {k: own[k] for k in range(1, 4)} | {k: page for k in range(4, 8)}
 
 
+def test_repeated_rows_are_cleaned_like_single_ones(corpus, sentences):
+    notice = sentences(1, 40)
+    own = [sentences(k, 200)[: len(notice) * 3 // 2] for k in range(10, 14)]  # the notice is 40 % of each text
+    docs = corpus([(k, f"{notice}\n{own[min(k, 3)]}", f"site{min(k, 3)}") for k in (0, 1, 2, 3, 3, 4, 4)])  # 4 is a copy of 3
+    found = line_dedup.drop_shared_lines(docs, removed="n_removed").filter("doc_id > 0").collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in found) == [(k, own[min(k, 3)], 1) for k in (1, 2, 3, 3, 4, 4)]
+
+
 def test_line_spread_is_exact_near_the_threshold(corpus):
     docs = corpus([(site * 10 + line, f"line {line}", f"site{site}") for line in range(1, 9) for site in range(line)])
     assert sorted(r.n_sites for r in line_dedup.line_spread(docs, 4).collect()) == [4, 5, 6, 7, 8]
