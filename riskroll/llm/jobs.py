@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import (decontaminate, line_dedup, minhash, pieces, quality, secret_scan, shards, toxicity,
+from riskroll.llm import (decontaminate, line_dedup, minhash, pieces, pii, quality, secret_scan, shards, toxicity,
                           url_filter, warc)
 from riskroll.llm.common import work_path
 
@@ -66,14 +66,18 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict", "score")
 
 
+def _spelled(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of secrets in every document, from a new ledger."""
     found = secret_scan.scan(table(spark, folder, "documents"), work_path(spark, "ledger"))
-    spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     base = F.filter("findings", lambda s: s["order"] < 3)
     count = lambda k: F.size(F.filter("findings", lambda s: s["order"] == k)).cast("long")
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
-                        F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("findings")).alias("spans"))
+                        F.sha2(_spelled(base), 256).alias("base_sha256"), _spelled(F.col("findings")).alias("spans"))
 
 
 def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +104,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality.passes(F.col("failed"), quality.BASE)).alias("base_failed"),
                          quality.passes(F.col("failed"), quality.POLICIES["v2"]).alias("kept"), "failed")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.personal_data(table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, pii.KINDS))
+    named = lambda spans: F.transform(spans, lambda s: F.struct(kinds[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{pii.KINDS[k]}") for k in range(pii.BASE_KINDS)],
+                        F.sha2(_spelled(named(F.col("base"))), 256).alias("base_sha256"),
+                        _spelled(named(F.array_sort(F.concat("base", "added")))).alias("spans"))
