@@ -25,6 +25,8 @@ from riskroll.session import ship_package
 BAND_ROWS = 8
 #: Chance that banding misses a pair of exactly the wanted similarity.
 MISS = 1e-6
+#: Bands that are compared before all others.
+FIRST_BANDS = 8
 #: Documents and runs of words that one block of a family may hold.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 
@@ -173,6 +175,29 @@ def _link_group(size: int, percent: int):
     return link
 
 
+def _families(sets: DataFrame) -> DataFrame:
+    """Label the sets (node, bands) that agree on a band, over any number of others, with one of them: (node, root).
+
+    A few bands find most families.  For the others a family counts as one set, so that a large group
+    of near copies does not meet itself in every band.
+    """
+    first = _meeting(sets.select("node", F.slice("bands", 1, FIRST_BANDS).alias("bands")))
+    merged = written(sets.join(sized(first), "node", "left").select("node", F.coalesce("root", "node").alias("family"), "bands"), "merged-sets")
+    rest = F.slice("bands", FIRST_BANDS + 1, F.greatest(F.size("bands") - FIRST_BANDS, F.lit(0)))
+    second = _meeting(merged.select(F.col("family").alias("node"), rest.alias("bands"))).withColumnRenamed("node", "family")
+    roots = merged.select("node", "family").join(sized(second), "family", "left").select("node", F.coalesce("root", "family").alias("root"))
+    alone = roots.groupBy("root").count().filter("count = 1").select("root")
+    return written(roots.join(alone, "root", "left_anti").select("node", "root"), "families")
+
+
+def _meeting(sets: DataFrame) -> DataFrame:
+    """The components of sets (node, bands) with a band in common: (node, root)."""
+    bands = sets.select("node", F.explode("bands").alias("band"))
+    shared = written(bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                     .filter("low <> high").select("band", "low"), "bands")
+    return components(bands.join(sized(shared, SHARED_BANDS), "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 80, size: int = 5) -> DataFrame:
     """Group documents whose sets of word runs have a Jaccard similarity of percent/100 or more.
@@ -192,10 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         source.select("doc_id", "row_key", _sign(size, band_count(percent), BAND_ROWS)("text").alias("s"))
         .select("doc_id", "row_key", "s.*"), "signatures")
 
-    bands = signed.select("node", F.explode("bands").alias("band"))
-    shared = written(bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                     .filter("low <> high").select("band", "low"), "bands")
-    families = components(bands.join(sized(shared, SHARED_BANDS), "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    families = _families(written(signed.filter("node is not null").groupBy("node").agg(F.first("bands").alias("bands")), "sets"))
 
     members = written(
         signed.join(sized(families), "node").groupBy("node", "root")
