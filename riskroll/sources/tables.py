@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskroll.functions.columns import nan_to_null
+from riskroll.sources import delimited
 from riskroll.sources.schemas import SOURCE_TABLES, table_schema
 
 
@@ -39,20 +40,22 @@ def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv_path if not _exists(spark, path) and _exists(spark, csv_path) else path
 
 
+def _typed(raw: DataFrame, name: str) -> DataFrame:
+    """The declared columns that a table of texts has, cast to their declared types; an empty text is null."""
+    present = set(raw.columns)
+    return raw.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name)
+                        for f in table_schema(name).fields if f.name in present])
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A CSV table with a header row, its declared columns cast to their declared types.
 
     Columns are matched by header name, in any order; an empty field is
     null.  Every value is read as text first, so a header that lacks a
     declared column fails the schema check rather than shifting columns.
-    Quoted values may hold line breaks, so a file is read by one task:
-    deliver a large table as a folder of files.
+    Large files are read by several tasks, quoted line breaks included.
     """
-    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
-    present = set(raw.columns)
-    cols = [F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name)
-            for f in table_schema(name).fields if f.name in present]
-    return raw.select(*cols)
+    return _typed(delimited.read_records(spark, path), name)
 
 
 def check_schema(df: DataFrame, name: str) -> None:
@@ -97,7 +100,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     """A source table as a stream of its files, NaN read as null.
 
     The table is a folder ``<name>.parquet`` of part files, or files in data_dir that start with
-    its name.  max_files bounds the files of one batch.
+    its name; if neither is there, a CSV file or folder ``<name>.csv``, whose files all have the same
+    header.  max_files bounds the files of one batch.
     """
     folder = table_path(data_dir, name)
     context = spark.sparkContext
@@ -106,6 +110,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(table_schema(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    csv_path = stored_path(spark, data_dir, name)
+    if csv_path.endswith(".csv"):
+        # A file arrives whole, so one task reads it; another header than that of the first files is an error.
+        texts = T.StructType([T.StructField(c, T.StringType()) for c in delimited.header_of(spark, csv_path)])
+        reader = reader.schema(texts).options(**delimited.OPTIONS, multiLine=True, enforceSchema=False)
+        single = files.getFileStatus(context._jvm.org.apache.hadoop.fs.Path(csv_path)).isFile()
+        raw = reader.option("pathGlobFilter", f"{name}.csv").csv(data_dir) if single else reader.csv(csv_path)
+        typed = _typed(raw, name)
+        check_schema(typed, name)
+        return normalise(typed, name)
     if files.exists(path) and files.getFileStatus(path).isDirectory():
         return normalise(reader.parquet(folder), name)
     return normalise(reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir), name)
