@@ -151,15 +151,26 @@ class _SelectorParams(Params):
                     typeConverter=TypeConverters.toListInt)
 
 
+#: Rows that the ranking forest is grown on at most, but for the chance of sampling.
+FOREST_ROWS = 500_000
+
+
 def forest_importances(df: DataFrame, features_col: str, label_col: str, seed: int = 99,
-                       num_trees: int = 100, max_depth: int = 30) -> list[float]:
-    """Impurity importances of a deep class-weighted forest on rows with no missing input."""
+                       num_trees: int = 100, max_depth: int = 30, most_rows: int = FOREST_ROWS) -> list[float]:
+    """Impurity importances of a deep class-weighted forest on rows with no missing input.
+
+    A deep tree has up to as many nodes as rows, and the driver holds the forest: from most_rows on,
+    it is grown on a random sample of about that size.
+    """
     from riskroll.operators.sampling import weight_column
 
     rows = df.filter(F.col("complete")) if "complete" in df.columns else df
     labels = rows.select(label_col).distinct().count()
     if labels < 2:
         raise ValueError("fewer than two classes among the complete rows")
+    total = rows.count()
+    if total > most_rows:
+        rows = rows.sample(most_rows / total, seed)
     weighted = weight_column(rows, label_col, "_w")
     forest = RandomForestClassifier(featuresCol=features_col, labelCol=label_col, weightCol="_w",
                                     numTrees=num_trees, maxDepth=max_depth, seed=seed,
@@ -211,15 +222,6 @@ class TopFeatureSelectorModel(Model, _SelectorParams, DefaultParamsReadable, Def
         names = self.getOrDefault("featureNames")
         return [names[i] for i in self.getOrDefault("indices")] if names else []
 
-    def with_count(self, n: int) -> TopFeatureSelectorModel:
-        """The same ranking keeping another number of features."""
-        return TopFeatureSelectorModel(
-            nFeatures=n, featuresCol=self.getOrDefault("featuresCol"),
-            labelCol=self.getOrDefault("labelCol"), outputCol=self.getOrDefault("outputCol"),
-            featureNames=self.getOrDefault("featureNames"), seed=self.getOrDefault("seed"),
-            numTrees=self.getOrDefault("numTrees"), importances=self.getOrDefault("importances"),
-            indices=top_positions(self.getOrDefault("importances"), n))
-
     def _transform(self, df: DataFrame) -> DataFrame:
         slicer = VectorSlicer(inputCol=self.getOrDefault("featuresCol"),
                               outputCol=self.getOrDefault("outputCol"),

@@ -13,12 +13,13 @@ import logging
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskroll.operators.boosting import PenalisedBoostedTrees
+
 log = logging.getLogger(__name__)
 
 # The published training configuration.
@@ -31,6 +32,10 @@ DEFAULT_TRAINING_CONFIG = {
 
 KNOWN_MODELS = ("xgb", "rf", "dt")
 
+# Hyperparameters of boosted trees, the settings that take them, and their types.
+_BOOSTING = [("n_estimators", "rounds", int), ("learning_rate", "rate", float), ("max_depth", "depth", int), ("min_child_weight", "child_weight", float),
+             ("reg_alpha", "l1", float), ("reg_lambda", "l2", float), ("colsample_bytree", "column_share", float)]
+
 
 @dataclass
 class ClassifierSpec:
@@ -47,7 +52,7 @@ def check_model(config: dict) -> None:
 def build_classifier(config: dict, features_col: str = "selected", label_col: str = "TARGET",
                      weight_col: str | None = "weight", seed: int = 99,
                      n_rows: int | None = None) -> ClassifierSpec:
-    """An MLlib classifier for the configuration; unknown models are an error."""
+    """A classifier for the configuration, whose fit gives an MLlib model; unknown models are an error."""
     check_model(config)
     name = config["model"]
     hp = dict(config.get("hyperparameters", {}))
@@ -56,20 +61,8 @@ def build_classifier(config: dict, features_col: str = "selected", label_col: st
     if weight_col:
         common["weightCol"] = weight_col
     if name == "xgb":
-        kw = dict(maxIter=int(hp.pop("n_estimators", 100)), stepSize=float(hp.pop("learning_rate", 0.1)),
-                  maxDepth=int(hp.pop("max_depth", 5)), lossType="logistic")
-        if "colsample_bytree" in hp:
-            share = float(hp.pop("colsample_bytree"))
-            kw["featureSubsetStrategy"] = "all" if share >= 1 else str(share)
-            notes.append("colsample_bytree is applied per split, not per tree")
-        if "min_child_weight" in hp:
-            kw["minInstancesPerNode"] = max(1, int(hp.pop("min_child_weight")))
-            notes.append("min_child_weight is mapped to a minimum row count per child, "
-                         "not a Hessian weight")
-        for key in ("reg_alpha", "reg_lambda"):
-            if key in hp:
-                notes.append(f"{key}={hp.pop(key)} is not supported by MLlib boosted trees")
-        est = GBTClassifier(**common, **kw)
+        settings = {field: kind(hp.pop(key)) for key, field, kind in _BOOSTING if key in hp}
+        est = PenalisedBoostedTrees(features_col, label_col, weight_col, seed=seed, **settings)
     elif name == "rf":
         kw = dict(numTrees=int(hp.pop("n_estimators", 100)), impurity=hp.pop("criterion", "gini"),
                   featureSubsetStrategy=str(hp.pop("max_features", "sqrt")),
@@ -79,7 +72,7 @@ def build_classifier(config: dict, features_col: str = "selected", label_col: st
     else:
         kw = dict(impurity=hp.pop("criterion", "gini"), maxDepth=int(hp.pop("max_depth", 30)))
         est = DecisionTreeClassifier(**common, **kw)
-    if "min_samples_leaf" in hp:
+    if "min_samples_leaf" in hp and name != "xgb":
         share = float(hp.pop("min_samples_leaf"))
         if n_rows is None:
             raise ValueError("min_samples_leaf as a share needs the training row count")
@@ -120,7 +113,3 @@ def random_forest(n_rows: int, features_col: str = "selected", label_col: str =
 def prob_one(col: str = "probability") -> Column:
     """Class-1 probability from an MLlib probability vector."""
     return vector_to_array(F.col(col)).getItem(1)
-
-
-def with_prob(df: DataFrame, name: str = "prob") -> DataFrame:
-    return df.withColumn(name, prob_one())

@@ -263,8 +263,3 @@ def positive_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                       for c in columns])
     return (df.select(F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("p"))
             .groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n_rows")))
-
-
-def sparse_cut(n_rows: int, threshold: float) -> int:
-    """ceil(rows x threshold): a column with more nulls than this is sparse."""
-    return math.ceil(n_rows * threshold)

@@ -295,8 +295,9 @@ def test_composite_key_duplicates(spark, odd_dir):
 def test_classifier_settings():
     from riskroll.operators.models import build_classifier, check_model
 
-    whole = {"model": "xgb", "hyperparameters": {"colsample_bytree": 1}}
-    assert build_classifier(whole).estimator.getFeatureSubsetStrategy() == "all"
+    boosted = build_classifier({"model": "xgb", "hyperparameters": {"reg_alpha": 2, "min_child_weight": 5, "colsample_bytree": 0.6, "tree_method": "hist"}})
+    assert (boosted.estimator.l1, boosted.estimator.child_weight, boosted.estimator.column_share) == (2, 5, 0.6)
+    assert boosted.notes == ["tree_method=hist is not supported and was not applied"]
     leaves = {"model": "dt", "hyperparameters": {"min_samples_leaf": 0.01}}
     check_model(leaves)
     assert build_classifier(leaves, n_rows=1234).estimator.getMinInstancesPerNode() == 13
