@@ -60,9 +60,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Text that looks like a record but lies inside another
     one is part of that one's payload.  Reading stops at a record whose length leads nowhere.
     """
-    raw = (spark.read.option("lineSep", MAGIC).text(path)
-           .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("part")))
+    # The numbers of the parts depend on how the files are dealt out, so text and number are written together, once.
+    raw = written(spark.read.option("lineSep", MAGIC).text(path)
+                  .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                          F.monotonically_increasing_id().alias("part")), "warc-text")
     head = F.substring_index("value", BREAK, 1)
     stated = F.expr(r"try_cast(regexp_extract(substring_index(value, '\r\n\r\n', 1), '(?im)^Content-Length:[ \t]*([0-9]+)', 1) AS long)")
     index = written(raw.select("file", "block", "part", F.octet_length("value").cast("long").alias("own"),

@@ -33,6 +33,22 @@ def test_pages_come_back_whole_from_the_archive(spark):
     assert {(h or "").encode() for _, _, h in pages} <= stored
 
 
+def test_archive_is_read_right_if_the_cluster_changes_meanwhile(spark):
+    path = work_path(spark, "archive")
+    pages = {k: f"page {k} {warc.MAGIC}" * (1 + k % 5) for k in range(600)}
+    warc.write_archive(spark.createDataFrame([(k, None, html) for k, html in pages.items()], "page_id long, url string, html string").repartition(30), path)
+    records = warc.read_archive(spark, path)
+    names = ("spark.sql.files.openCostInBytes", "spark.sql.leafNodeDefaultParallelism")
+    try:
+        spark.conf.set(names[0], "100m")
+        spark.conf.set(names[1], "3")
+        found = [bytes(r.payload).decode() for r in records.collect()]
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    assert sorted(found) == sorted(pages.values())
+
+
 def test_empty_archive(spark):
     path = work_path(spark, "test-archive")
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
