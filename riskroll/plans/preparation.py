@@ -20,6 +20,7 @@ from riskroll.operators.outliers import IqrCapper, IqrCapperModel
 from riskroll.session import checkpoint_dir, store_dir
 from riskroll.sources import schemas
 from riskroll.sources.schemas import KEY, LABEL, LONG_NOMINALS, STRING_NOMINALS
+from riskroll.sources.store import RunStore
 from riskroll.sources.tables import read_table
 
 FEATURE_NUMERICS = [f for f in credit.NUMERIC_FEATURES if f != "ratio_max_amt_credit"]
@@ -150,14 +151,15 @@ def clean_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean the training applications and report each column's fate.
 
     Writes the cleaned table and the frequent values of each kept nominal
-    column below ``out_dir`` (default: ``clean_applications/`` in the run store).
+    column below ``out_dir`` (default: ``clean_applications/``, and a
+    folder for each source, in the run store).
     """
     app = read_table(spark, data_dir, "application_train")
     if handle_outliers:
         capper = fit_capper(app)
         app = capper.transform(capper.training_rows(app))
     model = fit_cleaner(app)
-    out_dir = out_dir or os.path.join(store_dir(spark), "clean_applications")
+    out_dir = out_dir or os.path.join(store_dir(spark), "clean_applications", RunStore.path_key(data_dir))
     model.transform(app).write.mode("overwrite").parquet(os.path.join(out_dir, "applications"))
     freq = model.getOrDefault("frequentValues")
     freq_rows = [(c, v, i + 1) for c, vals in freq.items() for i, v in enumerate(vals)]
@@ -294,7 +296,7 @@ def experiment_folds(spark: SparkSession, data_dir: str, seed: int = 99) -> Data
 def write_split_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         seed: int = 99) -> DataFrame:
     """Write the labelled feature table as one table partitioned by fold; count each fold and class."""
-    out_dir = out_dir or os.path.join(store_dir(spark), "split_dataset")
+    out_dir = out_dir or os.path.join(store_dir(spark), "split_dataset", RunStore.path_key(data_dir))
     folds = experiment_folds(spark, data_dir, seed)
     cleaner = fit_cleaner(read_table(spark, data_dir, "application_train"))
     cleaner.transform(folds).write.mode("overwrite").partitionBy("fold").parquet(out_dir)

@@ -14,6 +14,7 @@ from riskroll.operators.rollup import Measure, aggregate, attach
 from riskroll.session import store_dir
 from riskroll.sources import schemas
 from riskroll.sources.schemas import KEY, LABEL, NUMERICS, STRING_NOMINALS
+from riskroll.sources.store import RunStore
 from riskroll.sources.tables import (nan_cell_count, normalise, read_raw, read_table,
                                      read_tables, table_schema)
 
@@ -255,9 +256,9 @@ def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate each source schema, normalise NaN to null and write curated copies.
 
-    The curated tables go to ``out_dir`` (default: ``curated/`` in the run store).
+    The curated tables go to ``out_dir`` (default: ``curated/``, and a folder for each source, in the run store).
     """
-    out_dir = out_dir or os.path.join(store_dir(spark), "curated")
+    out_dir = out_dir or os.path.join(store_dir(spark), "curated", RunStore.path_key(data_dir))
     rows = []
     for name in schemas.SOURCE_TABLES:
         raw = read_raw(spark, data_dir, name)

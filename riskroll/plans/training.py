@@ -23,7 +23,7 @@ from riskroll.operators.matrix import ModelMatrix, TopFeatureSelector
 from riskroll.operators.models import DEFAULT_TRAINING_CONFIG, build_classifier, check_model, prob_one
 from riskroll.plans.preparation import training_choices
 from riskroll.sources.schemas import KEY, LABEL
-from riskroll.sources.store import RunStore, new_run_id, source_name
+from riskroll.sources.store import RunStore, source_name
 
 SCORING_THRESHOLD = 0.4   # published with the run, used by scoring
 REPORT_THRESHOLD = 0.5    # used by the evaluation report
@@ -98,7 +98,7 @@ def train_default_model(spark: SparkSession, data_dir: str, config: dict | None
     The outlier fences of handle_outliers are saved with the pipeline, so scoring applies the same.
     """
     store = RunStore(spark, store_root)
-    run_id = new_run_id()
+    run_id = store.new_run()
     pipeline, data, state = fit_run(spark, data_dir, store, run_id, config, seed, handle_outliers)
     report = evaluate(pipeline, data, run_id, scores_path(store, run_id)).collect()
     eval_auc = next((r["auc"] for r in report if r["fold"] == "eval"), None)

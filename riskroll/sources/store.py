@@ -2,6 +2,7 @@
 
 Layout below the store root (any Hadoop-compatible path):
 
+* ``runs/<run_id>/claimed``          empty file that reserves the id
 * ``runs/<run_id>/pipeline``         fitted PipelineModel
 * ``runs/<run_id>/state``            column roles, dropped columns, categories (JSON)
 * ``datasets/<run_id>/fold=...``     features and labels of each fold
@@ -19,16 +20,13 @@ import json
 import os
 import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskroll.session import store_dir
 
 
-def new_run_id() -> str:
-    return time.strftime("%Y_%m_%d_%H_%M_%S", time.gmtime())
-
-
 def source_name(path: str) -> str:
     """A folder's lasting name: a URI as it is, a local path from the root."""
     return path if "://" in path else os.path.abspath(path)
@@ -89,6 +87,23 @@ class RunStore:
             parts.append(f"{p}:{status.getLen()}:{status.getModificationTime()}")
         return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
+    def claim(self, path: str) -> bool:
+        """Create an empty file at path; False if it is there already, also if another job made it just now."""
+        fs, hpath = self._fs(path)
+        try:
+            fs.create(hpath, False).close()
+        except Py4JJavaError as error:
+            if fs.exists(hpath):
+                return False
+            raise error
+        return True
+
+    def new_run(self) -> str:
+        """The id of a new run, which no other run has: its start time, a later second if that is taken."""
+        while not self.claim(os.path.join(self.run_dir(run_id := time.strftime("%Y_%m_%d_%H_%M_%S", time.gmtime())), "claimed")):
+            time.sleep(0.2)
+        return run_id
+
     # ------------------------------------------------------------- JSON
     def write_json(self, path: str, obj: dict) -> None:
         """A small JSON document written through Spark, so any cluster file system works."""
