@@ -7,7 +7,7 @@ sees one histogram, whose size does not depend on the rows.  It picks the splits
     T(G)^2 / (H + l2),  with T(G) = sign(G) max(|G| - l1, 0),
 
 of both sides less that of the whole.  The rows are read once, binned and kept as blocks; a lost
-block is made again from the checkpointed training table.  The result is an MLlib boosted model, so
+block is made again from the stored training table.  The result is an MLlib boosted model, so
 it is saved, loaded, applied and explained like any other.
 """
 
@@ -27,7 +27,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskroll.session import checkpoint_dir, ship_package
+from riskroll.session import checkpoint_dir, ship_package, stored
 
 #: Trees after which the blocks take over the scores of their rows, so that no task applies more trees than these.
 KEEP_SCORES = 10
@@ -89,7 +89,7 @@ class PenalisedBoostedTrees:
         spark = df.sparkSession
         ship_package(spark)
         weight = F.col(self.weightCol).cast("double") if self.weightCol else F.lit(1.0)
-        data = df.select(vector_to_array(self.featuresCol).alias("x"), F.col(self.labelCol).cast("double").alias("y"), weight.alias("w")).checkpoint()
+        data = stored(df.select(vector_to_array(self.featuresCol).alias("x"), F.col(self.labelCol).cast("double").alias("y"), weight.alias("w")), "training-rows")
         first = data.first()
         if first is None:
             raise ValueError("no training rows")

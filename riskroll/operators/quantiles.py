@@ -1,13 +1,14 @@
 """Exact order statistics and quantiles that never hold a whole column in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here each wanted rank is first bracketed: while more
-than ``cap`` values lie strictly between the bracket's ends, the bracket
-is narrowed with ``percentile_approx`` on those values and re-counted.
-An end that holds the rank is the answer, however many rows share that
-value.  What is left is counted by value, and only distinct values (at
-most ``cap`` per rank) are ordered, by a window per bracket.  The driver
-only keeps a few numbers per (group, column, rank).
+aggregation buffer.  Here a mergeable KLL sketch of each large column
+gives two values between which a wanted rank surely lies, but for a small
+chance.  One further pass counts the values between and around all these
+borders, and only inside the brackets it counts value by value.  The
+counts are exact, so they show which value has the rank; a rank outside
+its bracket is noticed, and looked for where it is.  However large the
+table is, it is read three times.  The driver only keeps a few numbers
+per (group, column, rank).
 
 Quantiles interpolate linearly between the values at positions
 floor(p(n-1)) and ceil(p(n-1)) of the sorted non-null values.
@@ -17,26 +18,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskroll.operators.ranking import running_totals
+from riskroll.session import stored
+
+#: Non-null values from which a column is sketched; smaller ones are counted value by value.
 DEFAULT_CAP = 200_000
 _ACCURACY = 10_000
-
-
-@dataclass
-class _Target:
-    group: tuple
-    column: str
-    rank: int                  # 0-based position among the sorted non-null values
-    inside: int                # values strictly between lo and hi
-    below: int = 0             # values up to and including lo
-    lo: float | None = None    # None: no bound
-    hi: float | None = None
-    value: float | None = None
-    margin: float = 4.0 / _ACCURACY
+#: Size of a sketch, and the part of all values by which its ranks are wrong at most, but for a small chance.
+SKETCH_SIZE, SKETCH_ERROR = 2000, 0.003
 
 
 def _group_match(by: Sequence[str], group: tuple) -> Column:
@@ -63,98 +56,88 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks_of, by: Sequen
     column)] = n`` and ``values[(group, column, rank)] = value``.
     """
     by = list(by)
-    counts: dict[tuple, int] = {}
-    targets: list[_Target] = []
-    for row in _stats(df, columns, by):
-        group = tuple(row[c] for c in by)
-        for i, c in enumerate(columns):
-            n = row[f"n{i}"]
-            counts[(group, c)] = n
-            for k in sorted(set(ranks_of(n))) if n else []:
-                targets.append(_Target(group, c, k, n))
-
-    while wide := [t for t in targets if t.value is None and t.inside > cap]:
-        _narrow(df, by, wide)
-    values = {(t.group, t.column, t.rank): t.value for t in targets if t.value is not None}
-    values |= _extract(df, by, [t for t in targets if t.value is None])
+    rows = _stats(df, columns, by)
+    groups = [tuple(row[c] for c in by) for row in rows]
+    counts = {(g, c): row[f"n{i}"] for g, row in zip(groups, rows) for i, c in enumerate(columns)}
+    wanted = {key: sorted(set(ranks_of(n))) for key, n in counts.items() if n}
+    borders = {key: [] for key in wanted} | _sketched_borders(df, by, {k: r for k, r in wanted.items() if counts[k] > cap}, counts)
+    values: dict[tuple, float] = {}
+    # A value's class is 2j between the borders j-1 and j, and 2j+1 on border j.
+    inner = {key: {2 * j for j in range(len(b) + 1)} if not b else {2 * j for j in range(1, len(b))} for key, b in borders.items()}
+    while wanted:
+        missed = _look_up(df, columns, by, groups, wanted, borders, inner, values, cap)
+        wanted = {key: ranks for key, ranks in wanted.items() if key in missed}
+        inner = missed
     return counts, values
 
 
-def _inside(by: Sequence[str], group: tuple, column: str, lo, hi) -> Column:
-    cond = _group_match(by, group) & F.col(column).isNotNull()
-    if lo is not None:
-        cond = cond & (F.col(column) > lo) & (F.col(column) < hi)
-    return cond
+def _sketched_borders(df: DataFrame, by: Sequence[str], wanted: dict, counts: dict) -> dict:
+    """For each large column the ends of the brackets of its ranks, ascending."""
+    if not wanted:
+        return {}
+    columns = sorted({c for _, c in wanted})
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    sketches = stored(grouped.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(SKETCH_SIZE)).alias(f"s{i}") for i, c in enumerate(columns)]), "sketches")
+    asked, reads = [], []
+    for (group, c), ranks in wanted.items():
+        shares = sorted({min(1.0, max(0.0, r / counts[(group, c)] + side * SKETCH_ERROR)) for r in ranks for side in (-1, 1)})
+        asked.append((group, c))
+        found = F.kll_sketch_get_quantile_double(F.col(f"s{columns.index(c)}"), F.array(*map(F.lit, shares)))
+        reads.append(F.first(F.when(_group_match(by, group), found), ignorenulls=True).alias(f"q{len(reads)}"))
+    return {key: sorted(set(ends)) for key, ends in zip(asked, sketches.agg(*reads).first())}
 
 
-def _narrow(df: DataFrame, by: Sequence[str], wide: list[_Target]) -> None:
-    """One refinement round: approximate bracket ends, then exact counts around them.
+def _look_up(df: DataFrame, columns: Sequence[str], by: Sequence[str], groups: list[tuple], wanted: dict, borders: dict, inner: dict,
+             values: dict, cap: int) -> dict:
+    """Find the values of the wanted ranks, if they lie in the inner classes or on a border.
 
-    A round that misses the rank widens its margin, at last to all values inside the bracket, so
-    every few rounds the bracket loses at least its end values.
+    Returns, for each (group, column) with other ranks, the classes that hold them.
     """
-    aggs = []
-    for j, t in enumerate(wide):
-        rel = (t.rank - t.below) / max(t.inside - 1, 1)
-        probs = [max(0.0, rel - t.margin), min(1.0, rel + t.margin)]
-        aggs.append(F.percentile_approx(F.when(_inside(by, t.group, t.column, t.lo, t.hi), F.col(t.column)),
-                                        probs, _ACCURACY).alias(f"b{j}"))
-    ends = df.agg(*aggs).collect()[0]
-    counts = []
-    for j, t in enumerate(wide):
-        lo, hi = ends[f"b{j}"]
-        here, v = _inside(by, t.group, t.column, t.lo, t.hi), F.col(t.column)
-        counts += [F.count_if(here & (v < lo)).alias(f"less{j}"), F.count_if(here & (v == lo)).alias(f"low{j}"),
-                   F.count_if(here & (v > lo) & (v < hi)).alias(f"mid{j}"),
-                   F.count_if(here & (v == hi)).alias(f"high{j}")]
-    got = df.agg(*counts).collect()[0]
-    for j, t in enumerate(wide):
-        lo, hi = ends[f"b{j}"]
-        place = t.rank - t.below - got[f"less{j}"]
-        if 0 <= place < got[f"low{j}"]:
-            t.value = float(lo)
-        elif 0 <= place < got[f"low{j}"] + got[f"mid{j}"]:
-            t.below += got[f"less{j}"] + got[f"low{j}"]
-            t.lo, t.hi, t.inside = lo, hi, got[f"mid{j}"]
-        elif 0 <= place < got[f"low{j}"] + got[f"mid{j}"] + got[f"high{j}"]:
-            t.value = float(hi)
-        else:
-            t.margin *= 4
-
-
-def _extract(df: DataFrame, by: Sequence[str], targets: list[_Target]) -> dict:
-    """Order the distinct values of each final bracket and read the wanted positions."""
-    if not targets:
-        return {}
     spark = df.sparkSession
-    brackets: dict[tuple, int] = {}
-    wanted = []
-    for t in targets:
-        key = (t.group, t.column, t.lo, t.hi, t.below)
-        b = brackets.setdefault(key, len(brackets))
-        wanted.append((b, t.rank))
-    hits = []
-    for (group, column, lo, hi, _), b in brackets.items():
-        cond = _inside(by, group, column, lo, hi)
-        hits.append(F.when(cond, F.struct(F.lit(b).alias("b"),
-                                          F.col(column).cast("double").alias("v"))))
-    cand = df.select(F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("h"))
-    cand = cand.select("h.b", "h.v")
-    below = spark.createDataFrame([(b, key[4]) for key, b in brackets.items()],
-                                  "b long, below long")
-    want = spark.createDataFrame(wanted, "b long, rank long").dropDuplicates()
-    w = Window.partitionBy("b").orderBy("v")
-    ranked = (cand.groupBy("b", "v").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(below), "b")
-              .withColumn("end", F.col("below") + F.sum("n").over(w)))
-    reached = (F.col("rank") >= F.col("end") - F.col("n")) & (F.col("rank") < F.col("end"))
-    picked = (ranked.join(F.broadcast(want.withColumnRenamed("b", "b2")), (F.col("b") == F.col("b2")) & reached)
-              .select("b", "rank", "v").collect())
-    by_bracket = {b: key for key, b in brackets.items()}
-    out = {}
-    for r in picked:
-        group, column = by_bracket[r["b"]][:2]
-        out[(group, column, r["rank"])] = r["v"]
-    return out
+    place = {(g, c): k * len(columns) + i for k, g in enumerate(groups) for i, c in enumerate(columns)}
+    key_of = {place[key]: key for key in wanted}
+    group = F.coalesce(*[F.when(_group_match(by, g), F.lit(k)) for k, g in enumerate(groups)])
+    cells = F.filter(F.array(*[F.struct((group * len(columns) + i).alias("place"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)
+                               if any(c == column for _, column in wanted)]), lambda cell: cell["v"].isNotNull())
+    plan = spark.createDataFrame([(p, borders[key], sorted(inner[key])) for p, key in key_of.items()], "place int, borders array<double>, inner array<int>")
+    passed = lambda test: F.size(F.filter("borders", test))
+    kind = passed(lambda b: b < F.col("v")) + passed(lambda b: b <= F.col("v"))
+    tally = (df.select(F.inline(cells)).groupBy("place", "v").agg(F.count(F.lit(1)).alias("n")) if not any(borders.values()) else
+             df.select(F.inline(cells)).withColumn("n", F.lit(1)))
+    tally = stored(tally.join(F.broadcast(plan), "place").withColumn("kind", kind)
+             .groupBy("place", "kind", F.when(F.array_contains("inner", F.col("kind")), F.col("v")).alias("v")).agg(F.sum("n").alias("n")), "value-counts")
+
+    asked, missed = [], {}
+    totals: dict[int, list] = {}
+    distinct = 0
+    for row in tally.groupBy("place", "kind").agg(F.sum("n").alias("n"), F.count("v").alias("values")).orderBy("place", "kind").collect():
+        totals.setdefault(row["place"], []).append((row["kind"], row["n"]))
+        distinct = max(distinct, row["values"])
+    for p, key in key_of.items():
+        for rank in wanted[key]:
+            before = 0
+            for kind, n in totals[p]:
+                if rank < before + n:
+                    break
+                before += n
+            if kind % 2:
+                values[(*key, rank)] = borders[key][kind // 2]
+            elif kind in inner[key]:
+                asked.append((p, kind, rank - before, rank))
+            else:
+                missed.setdefault(key, set()).add(kind)
+    if asked:
+        inside = tally.filter("v is not null")
+        if distinct <= cap:
+            ordered = Window.partitionBy("place", "kind").orderBy("v")
+            inside = inside.withColumn("cum_n", F.sum("n").over(ordered))
+        else:
+            inside = running_totals(inside, [F.col("v")], ["n"], ["place", "kind"])
+        asked_rows = F.broadcast(spark.createDataFrame(asked, "place int, kind int, offset long, rank long"))
+        reached = (F.col("offset") < F.col("cum_n")) & (F.col("offset") >= F.col("cum_n") - F.col("n"))
+        for row in inside.join(asked_rows, ["place", "kind"]).filter(reached).select("place", "rank", "v").collect():
+            values[(*key_of[row["place"]], row["rank"])] = row["v"]
+    return missed
 
 
 def interpolation_ranks(probs: Sequence[float]):

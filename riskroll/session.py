@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +64,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of df, written once below the checkpoint folder and read back.
+
+    ``DataFrame.checkpoint`` computes them twice.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_dir(spark: SparkSession) -> str:
     """Root of the run store: ``spark.riskroll.store.dir`` or a folder beside the checkpoints."""
     explicit = spark.conf.get("spark.riskroll.store.dir", None)

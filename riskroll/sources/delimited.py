@@ -8,12 +8,10 @@ every task whether it begins inside a value, and only the lines of broken record
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskroll.session import checkpoint_dir
+from riskroll.session import stored
 
 OPTIONS = {"header": "true", "inferSchema": "false", "escape": '"'}
 
@@ -39,10 +37,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     names = header_of(spark, path)
     # Places are written with the lines: another scan may cut the file elsewhere.
-    placed = f"{checkpoint_dir(spark)}/csv-lines-{uuid.uuid4().hex}"
-    lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                 F.monotonically_increasing_id().alias("line"), "value", _quotes(F.col("value")).alias("odd")).write.parquet(placed)
-    lines = spark.read.parquet(placed)
+    lines = stored(lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("line"), "value", _quotes(F.col("value")).alias("odd")), "csv-lines")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each split
     splits = (lines.groupBy("file", "block").agg(F.sum("odd").alias("odd_lines"))
               .select("file", "block", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)).alias("before")))

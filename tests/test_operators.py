@@ -341,3 +341,21 @@ def test_null_counts_of_empty_tables_and_wrong_roles(spark):
         profile.numeric_profile(full, ["v", "s"])
     with pytest.raises(TypeError):
         profile.nominal_profile(full, ["v"])
+
+
+def test_sketched_quantiles_are_exact_in_groups_and_with_nulls(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice(["a", None]), rng.choice([None, 0.0, rng.gauss(0, 1e6)]), float(rng.randint(0, 3))) for _ in range(20_000)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.999, 1.0]
+    for (group, column), (n, got) in exact_quantiles(df, ["x", "y"], probs, by=["g"], cap=50).items():
+        values = sorted(v for v in (r["xy".index(column) + 1] for r in rows if (r[0],) == group) if v is not None)
+        assert n == len(values) and got == pytest.approx([_interp_quantile(values, p) for p in probs])
+
+
+def test_a_rank_outside_its_bracket_is_found_in_the_next_pass(spark, monkeypatch):
+    from riskroll.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "_sketched_borders", lambda df, by, wanted, counts: {key: [10.0, 20.0] for key in wanted})
+    df = spark.range(1000).select(F.col("id").cast("double").alias("x"))
+    assert exact_quantiles(df, ["x"], [0.0, 0.5, 1.0], cap=5) == {((), "x"): (1000, [0.0, 499.5, 999.0])}
