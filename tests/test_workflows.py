@@ -109,3 +109,39 @@ def test_payment_stream_of_a_folder_table_goes_on_with_new_files(spark, data_roo
     assert streamed.keys() == batch.keys()
     assert all(_close(streamed[k][c], r[c]) for k, r in batch.items()
                for c in ("mean_day_of_payment_bf_deadline", "ratio_payment_short"))
+
+
+def test_importances_are_shares_of_the_models_gain(spark, trained):
+    _, _, pipeline = explain.load_run(spark)
+    shares = dict(zip(pipeline.stages[-2].selected_names(), pipeline.stages[-1].featureImportances.toArray()))
+    found = [(r.feature_name, r.importance, r["rank"]) for r in explain.model_importances(spark).collect()]
+    best = sorted(shares.items(), key=lambda p: (-p[1], p[0]))[:20]
+    assert sum(shares.values()) == pytest.approx(1) and found == [(n, pytest.approx(v), k + 1) for k, (n, v) in enumerate(best)]
+
+
+def test_summaries_of_contributions_follow_from_them(spark, trained):
+    shap = explain.shap_values(spark).toPandas()
+    mean = shap.shap.abs().groupby(shap.feature_name).mean()
+    best = sorted(mean.items(), key=lambda p: (-p[1], p[0]))[:20]
+    summary = sorted(explain.shap_summary(spark).collect(), key=lambda r: r["rank"])
+    assert [(r.feature_name, r.mean_abs_shap) for r in summary] == [(n, pytest.approx(v)) for n, v in best]
+    top = shap[shap.feature_name == summary[0].feature_name].dropna()
+    assert summary[0].direction == pytest.approx(top.feature_value.corr(top.shap), abs=1e-9)
+
+    feature, partner = summary[0].feature_name, summary[1].feature_name
+    low, high = top.feature_value.min(), top.feature_value.max()
+    place = ((top.feature_value - low) / ((high - low) / 20)).astype(int).clip(upper=19)
+    other = shap[shap.feature_name == partner].set_index(KEY).feature_value
+    found = {r.bin: r for r in explain.shap_dependence(spark, feature=feature, partner=partner).collect()}
+    assert set(found) == set(place) and sum(r.n_rows for r in found.values()) == len(top)
+    for k, rows in top.groupby(place):
+        assert found[k].mean_shap == pytest.approx(rows.shap.mean()) and found[k].partner == partner
+        mean_other = other[rows[KEY]].mean()
+        assert found[k].partner_mean == (None if math.isnan(mean_other) else pytest.approx(mean_other))
+
+    someone = shap[KEY].min()
+    own = shap[shap[KEY] == someone]
+    reasons = sorted((r for r in explain.prediction_reasons(spark, k=3).collect() if r[KEY] == someone), key=lambda r: r["rank"])
+    assert [r.feature_name for r in reasons] == [n for _, n in sorted(zip(-own.shap.abs(), own.feature_name))][:3]
+    margin = own.base_value.iloc[0] + own.shap.sum()
+    assert reasons[0].margin == pytest.approx(margin) and reasons[0].prob == pytest.approx(1 / (1 + math.exp(-margin)))
