@@ -4,8 +4,9 @@ The stream keeps, per applicant, the running sums the batch job averages
 (complete rows, clamped delays, short payments) in Spark's state store.
 The sums are order-free, so rows may arrive in any order or batch size,
 late or repeated, and the final table equals the batch result.  Each
-micro-batch rewrites the per-applicant table; a restart resumes from the
-checkpoint without losing or double-counting a row.
+micro-batch adds the new sums of the applicants that changed, and the
+latest ones count; a restart resumes from the checkpoint without losing
+or double-counting a row.
 """
 
 from __future__ import annotations
