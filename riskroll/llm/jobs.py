@@ -57,7 +57,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, at a similarity of 0.85 on runs of five words."""
-    return minhash.near_duplicates(table(spark, folder, "documents"), percent=85).drop("row_key")
+    found = minhash.near_duplicates(table(spark, folder, "documents"), percent=85).drop("row_key")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,9 +42,10 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _plain(host: Column, path: Column) -> Column:
-    """host and path in the models' alphabet: every digit is 0, every rare character a tilde."""
-    return F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0"), _OTHER, "~")
+def _plain(url: Column) -> Column:
+    """All that follows the first :// of a URL, or all of it, in the models' alphabet: every digit is 0, every rare character a tilde."""
+    rest = F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", "")
+    return F.regexp_replace(F.regexp_replace(F.lower(rest), "[0-9]", "0"), _OTHER, "~")
 
 
 def _grams(urls: DataFrame) -> DataFrame:
@@ -88,14 +89,14 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] = R
 
     verdict is the rule's, or else the models': allow if score, the mean log-ratio of a character,
     reaches the threshold.  The models learn from the URLs that rules cover; if these are all
-    allowed or all blocked, they cannot tell, and other URLs are allowed.  A null URL, or one
-    without ://, has an empty host and path and is allowed.
+    allowed or all blocked, they cannot tell, and other URLs are allowed.  A URL without :// has an
+    empty host and path, and is judged by the models; a null or empty one is allowed.
     """
     names = {c: unused(pages, c) for c in ("host", "path", "rule", "plain", "verdict", "score")}
     host, path, rule, plain, verdict, score = names.values()
     url = F.col(f"`{url_col}`")
     seen = (pages.withColumns({host: host_of(url), path: path_of(url)})
-            .withColumn(rule, rule_for(F.col(host), F.col(path), rules)).withColumn(plain, _plain(F.col(host), F.col(path))))
+            .withColumn(rule, rule_for(F.col(host), F.col(path), rules)).withColumn(plain, _plain(url)))
     accepted = F.col(rule).isin([r for r, v in rules.items() if v == "allow"])
     urls = seen.select(F.col(plain).alias("plain"), F.when(F.col(rule).isNotNull(), accepted).alias("accepted"))
     model = character_model(urls.filter("accepted is not null"))
@@ -106,8 +107,8 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] = R
     cut = _threshold(scores)
     scores = scores.select(F.col("plain").alias(plain), F.col("score").alias(score))
     known = F.when(accepted, "allow").when(F.col(rule).isNotNull(), "block")
-    return (seen.join(scores, plain, "left").drop(plain)
-            .withColumn(verdict, F.coalesce(known, F.when((F.col(host) != "") & (F.col(score) < cut), "block"), F.lit("allow"))))
+    return (seen.join(scores.filter(F.col(plain) != ""), plain, "left").drop(plain)
+            .withColumn(verdict, F.coalesce(known, F.when(F.col(score) < cut, "block"), F.lit("allow"))))
 
 
 def _threshold(scores: DataFrame) -> float:

@@ -88,6 +88,15 @@ def test_the_character_models_tell_unknown_urls_apart(spark):
     assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in found) >= 95
 
 
+def test_the_models_read_queries_and_urls_without_a_scheme(spark):
+    rows = [(k, f"http://site{k % 50}.{'bad' if k % 2 else 'good'}/?{'casino' if k % 2 else 'museum'}={k}") for k in range(400)]
+    rows += [(1000 + k, f"page.other/{k}#{'casino' if k % 2 else 'museum'}") for k in range(100)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), rules={"bad/": "block", "good/": "allow"})
+    found = judged.filter("page_id >= 1000").collect()
+    assert all(r.host == "" and r.rule is None for r in found)
+    assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in found) >= 95
+
+
 def plain_spans(text):
     found = []
     for kind, pattern, group, least in (("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
