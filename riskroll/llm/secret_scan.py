@@ -49,26 +49,33 @@ RULES = (
 )
 
 
+def _running_totals(numbers: Column) -> Column:
+    """Sums of an array up to each place, in log2(length) passes: step k adds the sum of the k numbers before."""
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda k: k < F.size(numbers))
+    return F.aggregate(steps, numbers, lambda sums, k: F.transform(
+        sums, lambda total, place: total + F.when(place >= k, F.get(sums, place - k)).otherwise(0)))
+
+
 def spans_of(text: Column, rule: Rule) -> Column:
     """The spans of a rule in a text, in code points, the end excluded.
 
-    A match is the first place of its own string after the previous match: the pattern would have
-    matched there already if the string had come earlier.
+    The text is cut behind each match, so the lengths of the pieces add up to the ends of the matches.
     """
-    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
+    pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), F.lit(0))
 
-    def step(done: Column, match: Column) -> Column:
-        def add(so_far: Column, start: Column) -> Column:
-            end = start + F.length(match)
-            span = F.array(F.struct(start.alias("start"), end.alias("end")))
-            long_enough = F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match) >= rule.least
-            return F.struct(end.alias("at"), F.when(long_enough, F.concat(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
+    def placed(pieces: Column, ends: Column) -> Column:
+        def span(piece: Column, place: Column) -> Column:
+            end, length = F.get(ends, place), F.length(F.regexp_extract(piece, rule.pattern, 0))
+            counted = F.length(F.regexp_extract(piece, rule.pattern, rule.group)) if rule.group else length
+            return F.struct((end - length).alias("start"), end.alias("end"), (counted >= rule.least).alias("long_enough"))
 
-        # a fold over one value gives the place a name, so that it is searched for once
-        return F.aggregate(F.array(F.call_function("locate", match, text, done["at"] + 1) - 1), done, add)
+        return F.transform(F.filter(F.transform(pieces, span), lambda s: s["long_enough"]),
+                           lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
-    return F.aggregate(matches, empty, step, lambda done: done["spans"])
+    # a transform over one value gives it a name, so that it is computed once
+    cut = F.transform(F.array(pieces), lambda p: F.struct(p.alias("pieces"), F.transform(p, F.length).alias("lengths")))
+    summed = F.transform(cut, lambda c: F.struct(c["pieces"].alias("pieces"), _running_totals(c["lengths"]).alias("ends")))
+    return F.transform(summed, lambda c: placed(c["pieces"], c["ends"]))[0]
 
 
 def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

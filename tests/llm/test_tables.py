@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -121,6 +122,22 @@ def test_spans_equal_a_plain_search(spark, corpus):
     assert found[8][0].kind == "key_block"
 
 
+def test_many_matches_in_one_text_take_time_in_proportion(spark, corpus):
+    rule = secret_scan.RULES[0]
+
+    def seconds(count):
+        text = "".join(f"é token=made{k:07}up, " for k in range(count))  # made-up credentials
+        docs = corpus([(1, text, "s")]).select(secret_scan.spans_of(F.col("text"), rule).alias("spans"))
+        started = time.monotonic()
+        spans = docs.first().spans
+        taken = time.monotonic() - started
+        assert len(spans) == count and text[spans[-1].start : spans[-1].end] == f"token=made{count - 1:07}up"
+        return taken
+
+    seconds(100)
+    assert seconds(40_000) < 10 * seconds(5_000) + 2
+
+
 def test_only_unseen_pairs_are_scanned(spark, corpus):
     ledger = work_path(spark, "test-ledger")
     docs = corpus([(1, SECRETS[3], "s"), (2, SECRETS[3], "s"), (3, "plain", "s")])
