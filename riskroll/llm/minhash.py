@@ -2,10 +2,11 @@
 
 A document's set is its distinct runs of five words.  One permutation scatters the runs over a
 circle of 2^32 places; a second one, turned by one place for each coordinate, gives every
-coordinate of the signature.  Documents that agree on a whole band form families, and inside a
-family every pair is compared on the full sets.  Families are cut into blocks, and each pair of
-blocks is a task of its own that returns a spanning forest, so a group of n near copies yields
-fewer than n links per block instead of n^2 pairs.
+coordinate of the signature.  Documents that agree on a whole band form families, which are compared
+on the full sets.  Large families are cut into blocks.  Each block is compared within itself and with
+one representative of the family, which joins near copies in time proportional to their number.  Only
+the texts outside the largest group found so are then compared with all blocks.  A comparison returns
+a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskroll.llm.common import row_key, sized, unused, written
@@ -198,6 +199,48 @@ def _meeting(sets: DataFrame) -> DataFrame:
     return components(bands.join(sized(shared, SHARED_BANDS), "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
 
+def _blocks() -> Column:
+    """The number of blocks for a group of sets with n runs each."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+
+
+def _block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+
+def _groups(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Groups of linked sets, (node, group), from the families (row_key, node, root, n) and texts (row_key, text)."""
+    def links(tasks: DataFrame) -> DataFrame:
+        """Compare all texts of the same task (root, i, j)."""
+        found = texts.join(sized(written(tasks, "comparisons")), "row_key").select("root", "i", "j", "node", "text")
+        return written(found.groupBy("root", "i", "j").applyInArrow(_link_group(size, percent), "a long, b long"), "links")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    families = members.groupBy("root").agg(_blocks().alias("blocks"), F.min_by(F.struct("row_key", "node"), "node").alias("first"))
+    families = written(families, "family-blocks")
+    members = written(members.join(families.select("root", "blocks"), "root").withColumn("own", _block_of("blocks")), "members")
+    own = members.select("row_key", "root", F.col("own").alias("i"), F.lit(0).alias("j"), "node")
+    large = families.filter("blocks > 1")
+    first = large.select("first.row_key", "root", every("blocks").alias("i"), F.lit(0).alias("j"), "first.node")
+    near = links(own.unionByName(first))
+    groups = components(near).select("node", F.col("root").alias("group"))
+    if large.isEmpty():
+        return groups
+
+    parted = written(members.filter("blocks > 1").join(sized(groups), "node", "left").withColumn("group", F.coalesce("group", "node")), "parted")
+    largest = (parted.groupBy("root", "group").agg(F.count("*").alias("sets")).groupBy("root")
+               .agg(F.max_by("group", F.struct("sets", "group")).alias("largest")))
+    rest = written(parted.join(largest, "root").filter("group <> largest").select("row_key", "root", "blocks", "node", "n"), "rest")
+    if rest.isEmpty():
+        return groups
+    counts = written(rest.groupBy("root").agg(_blocks().alias("rest_blocks")), "rest-blocks")
+    rest = rest.join(counts, "root").select("row_key", "root", every("blocks").alias("i"), _block_of("rest_blocks").alias("j"), "node")
+    others = parted.join(counts, "root").select("row_key", "root", F.col("own").alias("i"), every("rest_blocks").alias("j"), "node")
+    return components(near.unionByName(links(others.unionByName(rest).distinct()))).select("node", F.col("root").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 80, size: int = 5) -> DataFrame:
     """Group documents whose sets of word runs have a Jaccard similarity of percent/100 or more.
@@ -222,16 +265,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = written(
         signed.join(sized(families), "node").groupBy("node", "root")
         .agg(F.min("row_key").alias("row_key"), F.max("n").alias("n")), "members")
-    blocks = members.groupBy("root").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    members = written(members.join(blocks, "root").select("row_key", "node", "root", "blocks", own.alias("own")), "members")
-    links = (
-        source.select("row_key", "text").join(sized(members), "row_key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
-        .groupBy("root", "i", "j").applyInArrow(_link_group(size, percent), "a long, b long"))
-    groups = components(links).select("node", F.col("root").alias("group"))
+    groups = _groups(source.select("row_key", "text"), members, size, percent)
 
     labelled = written(
         signed.select("doc_id", "row_key", "n", "node").join(sized(groups), "node", "left")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from riskroll.llm import minhash
 from riskroll.llm.components import components
 from riskroll.llm.minhash import band_count, drop_near_duplicates, linked, near_duplicates, shingles, signatures
 
@@ -44,10 +45,23 @@ def test_groups_equal_a_comparison_of_all_pairs(corpus, sentences):
 
 
 def test_blocks_of_a_large_family_give_the_same_groups(corpus, sentences, monkeypatch):
-    rows = [(k, t, "s") for k, t in enumerate(family(sentences, random.Random(1), 1, 60, 4))]
     monkeypatch.setattr("riskroll.llm.minhash.BLOCK_DOCS", 7)
-    found = near_duplicates(corpus(rows), percent=85).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute(rows, 85)
+    for edits in (1, 4):  # nearly all copies are linked to the representative, or few
+        rows = [(k, t, "s") for k, t in enumerate(family(sentences, random.Random(1), 1, 60, edits))]
+        found = near_duplicates(corpus(rows), percent=85).collect()
+        assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute(rows, 85)
+
+
+def test_comparisons_grow_with_the_copies(spark, corpus, sentences, monkeypatch):
+    compared = []
+    plain = minhash.written
+    monkeypatch.setattr(minhash, "BLOCK_DOCS", 10)
+    monkeypatch.setattr(minhash, "written", lambda df, purpose: compared.append(plain(df, purpose)) or compared[-1]
+                        if purpose == "comparisons" else plain(df, purpose))
+    words = sentences(1, 400).split()
+    rows = [(k, " ".join(words[:k] + [f"x{k}"] + words[k + 1 :]), "s") for k in range(200)]
+    assert {r.component_id for r in near_duplicates(corpus(rows)).collect()} == {0}
+    assert sum(df.count() for df in compared) == 200 + 20  # each text once, and the representative once a block
 
 
 def test_one_row_of_a_group_stays_with_all_columns(corpus, sentences):
