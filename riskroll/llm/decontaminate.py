@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -17,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskroll.llm.common import unused
+from riskroll.llm.common import unused, written
 from riskroll.session import ship_package
 
 #: Share of an item's own score that a passage must reach, and of the word pairs of its question and answer.
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.6
-#: Test items that one index holds; more are handled in several passes over the documents.
+#: Test items that one index holds, about; more are handled in several passes over the documents.
 INDEX_ITEMS = 5000
 BLOCKS = 64
 _K1, _B = 1.2, 0.75
+_LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, first_word: long>"
 #: ASCII characters other than letters and digits part words.
 _MARKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -44,23 +48,40 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return words[: len(words) // 2 + 1], words[len(words) // 2 :]
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """Counts over all test items, so that a score does not depend on the index that holds an item."""
+
+    items: int
+    words: int
+    longest: int
+    seen: Mapping[bytes, int]  # items with a word
+
+    @staticmethod
+    def of(texts: list[str]) -> Statistics:
+        counts = [Counter(_words(t)) for t in texts]
+        lengths = [sum(c.values()) for c in counts if c]
+        return Statistics(len(lengths), sum(lengths), max(lengths, default=0), Counter(w for c in counts for w in c))
+
+
 class ItemIndex:
     """Inverted index of test items with block maxima."""
 
-    def __init__(self, items: list[tuple[int, str]], least_score: float, least_overlap: float):
+    def __init__(self, items: list[tuple[int, str]], least_score: float, least_overlap: float, whole: Statistics | None = None):
         items = [(i, t) for i, t in items if _words(t)]
         self.ids, self.least_score, self.least_overlap = [i for i, _ in items], least_score, least_overlap
         counts = [Counter(_words(t)) for _, t in items]
         lengths = [sum(c.values()) for c in counts]
-        mean = sum(lengths) / max(1, len(lengths))
-        seen = Counter(w for c in counts for w in c)
-        self.stride = max([8, *lengths])
+        whole = whole or Statistics.of([t for _, t in items])
+        mean = whole.words / max(1, whole.items)
+        seen = {w: whole.seen[w] for c in counts for w in c}
+        self.stride = max(8, whole.longest)
         self.block = max(1, math.ceil(len(items) / BLOCKS))
         self.terms = {w: k for k, w in enumerate(seen)}
         self.postings: list[list[tuple[int, float]]] = [[] for _ in seen]
         self.bounds = np.zeros((len(seen), BLOCKS), np.float32)  # the most that a term adds to an item of a block
         for item, (own, length) in enumerate(zip(counts, lengths)):
-            impact = {w: math.log1p((len(items) - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (_K1 + 1)
+            impact = {w: math.log1p((whole.items - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (_K1 + 1)
                       / (n + _K1 * (1 - _B + _B * length / mean)) for w, n in own.items()}
             full = sum(impact.values())
             for w, x in impact.items():
@@ -142,29 +163,49 @@ def contamination(docs: DataFrame, items: DataFrame, name: str = "leaks",
 
     The column is an array of (item_id, score, question_overlap, answer_overlap, first_word), empty
     for clean texts and for texts that are null or empty.  Items without words are ignored.  A text
-    is searched as a whole, and against all items: INDEX_ITEMS of them at a time.
+    is searched as a whole, and against all items: about INDEX_ITEMS of them at a time, with counts
+    over all items.  The driver holds one index at a time.
     """
     ship_package(docs.sparkSession)
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()),
-                               ("answer_overlap", pa.float64()), ("first_word", pa.int64())]))
-    spelled = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, first_word: long>>"
     passes = max(1, math.ceil(items.count() / INDEX_ITEMS))
+    if passes == 1:
+        return docs.withColumn(name, _searcher(ItemIndex(_listed(items), least_score, least_overlap))("text"))
+
+    dealt = written(items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).alias("part"),
+                                 F.arrow_udf(_word_list, "array<binary>")("text").alias("words")).filter("size(words) > 0"), "test-items")
+    sums = dealt.agg(F.count("*"), F.sum(F.size("words")), F.max(F.size("words"))).first()
+    words = dealt.select("part", F.explode(F.array_distinct("words")).alias("word"))
+    seen = written(words.groupBy("word").agg(F.count("*").alias("items"), F.collect_set("part").alias("parts")), "item-words")
+    key = unused(docs, "text_key")
+    texts = docs.select(F.sha2("text", 256).alias(key), "text")
     found = []
-    for k in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).select("item_id", "text")
-        index = ItemIndex(sorted((r.item_id if r.item_id is not None else -1, r.text or "") for r in part.collect()),
-                          least_score, least_overlap)
+    for part in range(passes):
+        counts = {bytes(r.word): r.items for r in seen.filter(F.array_contains("parts", F.lit(part).cast("long"))).toLocalIterator()}
+        index = ItemIndex(_listed(dealt.filter(F.col("part") == part)), least_score, least_overlap, Statistics(*(n or 0 for n in sums), counts))
+        leaks = texts.select(key, _searcher(index)("text").alias("found"))
+        found.append(written(leaks.filter(F.size("found") > 0).dropDuplicates([key]), "leaks"))
+    leaks = reduce(DataFrame.unionByName, found).groupBy(key).agg(F.array_sort(F.flatten(F.collect_list("found"))).alias(name))
+    return (docs.withColumn(key, F.sha2("text", 256)).join(leaks, key, "left")
+            .select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce(name, F.array().cast(f"array<{_LEAK}>")).alias(name)))
 
-        found.append(_searcher(index, kind, spelled))
-    return docs.withColumn(name, F.concat(*[f("text") for f in found]) if passes > 1 else found[0]("text"))
 
+def _listed(items: DataFrame) -> list[tuple[int, str]]:
+    return sorted((r.item_id if r.item_id is not None else -1, r.text or "") for r in items.select("item_id", "text").collect())
+
+
+def _word_list(texts: pa.Array) -> pa.Array:
+    return pa.array([_words(t) for t in texts.to_pylist()], pa.list_(pa.binary()))
+
+
+def _searcher(index: ItemIndex):
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()),
+                               ("answer_overlap", pa.float64()), ("first_word", pa.int64())]))
 
-def _searcher(index: ItemIndex, kind: pa.DataType, spelled: str):
     def search(texts: pa.Array) -> pa.Array:
         return pa.array([index.search(t) for start in range(0, len(texts), 256)
                          for t in texts.slice(start, 256).to_pylist()], kind)
 
-    return F.arrow_udf(search, spelled)
+    return F.arrow_udf(search, f"array<{_LEAK}>")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -53,13 +53,15 @@ def line_spread(docs: DataFrame, least_sites: int = 3, id_col: str = "doc_id", t
 
 
 def drop_shared_lines(docs: DataFrame, least_sites: int = 3, id_col: str = "doc_id", text_col: str = "text",
-                      site_col: str = "source", removed: str | None = None) -> DataFrame:
+                      site_col: str = "source", removed: str | None = None, spare_copies: bool = False) -> DataFrame:
     """docs with boilerplate lines taken out of the texts; all rows and other columns stay.
 
-    A line on least_sites sites or more stays only in the document with the smallest id.  Copies of
-    whole pages stay as they are, for a comparison of whole documents: texts that consist of such
-    lines for the most part (COPY_SHARE) and have a near duplicate that stays as it is, too.  Null and
+    A line on least_sites sites or more stays only in the document with the smallest id.  Null and
     empty texts stay as they are.  removed names a further column with the number of lines taken out.
+
+    spare_copies leaves copies of whole pages as they are, for a comparison of whole documents that
+    comes later: texts that consist of such lines for the most part (COPY_SHARE) and have a near
+    duplicate that stays as it is, too.
     """
     shared = written(line_spread(docs, least_sites, id_col, text_col, site_col), "shared-lines")
     other = ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
@@ -70,10 +72,11 @@ def drop_shared_lines(docs: DataFrame, least_sites: int = 3, id_col: str = "doc_
     cuts = written(found.select(
         "row_key", (chars >= COPY_SHARE * F.col("text_chars")).alias("mostly"),
         F.transform(F.filter("lines", lambda line: line["other"]), lambda line: line["place"]).alias("places")), "line-cuts")
-    copies = _copies(docs, cuts.filter("mostly or size(places) = 0").select("row_key"), id_col, text_col)
+    if spare_copies:
+        copies = _copies(docs, cuts.filter("mostly or size(places) = 0").select("row_key"), id_col, text_col)
+        cuts = cuts.join(sized(copies), "row_key", "left_anti")
     key, places = unused(docs, "row_key"), unused(docs, "places")
-    cuts = (cuts.filter("size(places) > 0").join(sized(copies), "row_key", "left_anti")
-            .select(F.col("row_key").alias(key), F.col("places").alias(places)))
+    cuts = cuts.filter("size(places) > 0").select(F.col("row_key").alias(key), F.col("places").alias(places))
     if (cuts.agg(F.sum(F.size(places) + 4)).first()[0] or 0) <= 4 * BROADCAST_ROWS:  # counted in numbers, as rows differ in size
         cuts = F.broadcast(cuts)
     text = F.col(f"`{text_col}`")

@@ -34,14 +34,15 @@ def test_lines_of_many_sites_stay_once(corpus, sentences):
 def test_copies_of_pages_are_left_for_the_comparison_of_documents(corpus, sentences):
     page = "\n".join(sentences(k, 20) for k in range(5))
     docs = corpus([(k, page, f"site{k}") for k in range(6)])
-    assert set(texts(line_dedup.drop_shared_lines(docs)).values()) == {page}
+    assert set(texts(line_dedup.drop_shared_lines(docs, spare_copies=True)).values()) == {page}
+    assert texts(line_dedup.drop_shared_lines(docs)) == {0: page} | {k: "" for k in range(1, 6)}
 
 
 def test_pages_of_boilerplate_without_a_near_duplicate_are_cleaned(corpus, sentences):
     notice, own = sentences(1, 60), [sentences(k, 15) for k in range(10, 14)]
     page = "\n".join(sentences(k, 20) for k in range(20, 25))
     docs = corpus([(k, f"{notice}\n{own[k]}", f"site{k}") for k in range(4)] + [(k, page, f"site{k}") for k in range(4, 8)])
-    found = texts(line_dedup.drop_shared_lines(docs))
+    found = texts(line_dedup.drop_shared_lines(docs, spare_copies=True))
     assert found == {0: f"{notice}\n{own[0]}"} | {k: own[k] for k in range(1, 4)} | {k: page for k in range(4, 8)}
 
 
@@ -94,6 +95,17 @@ def test_leaks_are_found_and_clean_texts_are_not(corpus, spark, sentences):
     assert decontaminate.drop_contaminated(docs, table.limit(0)).count() == docs.count()
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(corpus, spark, sentences, monkeypatch):
+    items = [(k, f"{sentences(k, 12 + k)}?\n{sentences(50 + k, 6)}.") for k in range(20)] + [(90, None), (None, sentences(99, 30)), (3, "two words")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    docs = corpus([(k, f"{sentences(200 + k, 100)} {items[k][1]} {items[k + 1][1]}", "s") for k in range(19)] * 2 + [(70, None, "s"), (71, "", "s")])
+    rows = lambda: sorted((r.doc_id, [(x.item_id, round(x.score, 9), x.first_word) for x in r.leaks])
+                          for r in decontaminate.contamination(docs, table).collect())
+    whole = rows()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 4)
+    assert rows() == whole and len(whole) == 40 and sum(len(found) for _, found in whole) >= 76
+
+
 def test_retrieval_equals_a_score_of_every_item(sentences):
     index = decontaminate.ItemIndex([(k, sentences(k, 8 + k % 9)) for k in range(300)], 0.3, 0.0)
     for seed in range(400, 440):
