@@ -43,12 +43,12 @@ class KeyedTable:
         paths = [os.path.join(self.root, "data", folder, f"bucket={bucket}") for bucket, folder in sorted(folders.items())]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def read(self) -> DataFrame:
-        """The present rows; an error before the first write."""
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The present rows; before the first row an empty table of this schema, or an error without one."""
         rows = self._rows_of(self._state()[1]["folders"])
-        if rows is None:
+        if rows is None and schema is None:
             raise FileNotFoundError(f"no table under {self.root}")
-        return rows
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Put in rows, which hold each key once, in place of the stored rows of their keys.

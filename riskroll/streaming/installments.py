@@ -4,9 +4,9 @@ The stream keeps, per applicant, the running sums the batch job averages
 (complete rows, clamped delays, short payments) in Spark's state store.
 The sums are order-free, so rows may arrive in any order or batch size,
 late or repeated, and the final table equals the batch result.  Each
-micro-batch adds the new sums of the applicants that changed, and the
-latest ones count; a restart resumes from the checkpoint without losing
-or double-counting a row.
+micro-batch replaces the stored sums of the applicants that changed, so
+the table has one row per applicant however long the stream runs; a
+restart resumes from the checkpoint without losing or double-counting a row.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskroll.operators import credit
 from riskroll.session import store_dir
+from riskroll.sources.keyed import KeyedTable
 from riskroll.sources.schemas import KEY
 from riskroll.sources.tables import read_table, stream_table
 
@@ -33,8 +34,8 @@ def run(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
         max_files: int | None = None) -> None:
     """Process every file available now, writing the sums of the applicants that changed, then stop."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # A batch that is run again replaces its own folder only.
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
+        # A batch that is run again after it was stored changes nothing.
+        KeyedTable(batch.sparkSession, table_dir, KEY).upsert(batch.filter(F.col(KEY).isNotNull()), f"batch-{batch_id}")
 
     query = (running_sums(stream_table(spark, source_dir, "installments_payments", max_files))
              .writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -44,8 +45,7 @@ def run(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
 
 def behaviour_table(spark: SparkSession, applicants: DataFrame, table_dir: str) -> DataFrame:
     """One row per applicant from the streamed sums; null where no complete row arrived."""
-    sums = (spark.read.parquet(table_dir).groupBy(KEY)
-            .agg(F.max_by(F.struct("n_rows", "sum_delay", "n_short"), "batch").alias("s")).select(KEY, "s.*"))
+    sums = KeyedTable(spark, table_dir, KEY).read(f"{KEY} long, n_rows long, sum_delay double, n_short long")
     out = applicants.select(KEY).join(sums, KEY, "left")
     return out.select(KEY, (F.col("sum_delay") / F.col("n_rows")).alias("mean_day_of_payment_bf_deadline"),
                       (F.col("n_short") / F.col("n_rows")).alias("ratio_payment_short"))

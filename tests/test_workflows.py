@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskroll.plans import explain, history, monitoring, scoring, training
+from riskroll.sources.keyed import KeyedTable
 from riskroll.sources.store import RunStore
 from riskroll.streaming import installments
 from riskroll.streaming import scoring as stream_scoring
@@ -111,6 +112,17 @@ def test_payment_stream_of_a_folder_table_goes_on_with_new_files(spark, data_roo
                for c in ("mean_day_of_payment_bf_deadline", "ratio_payment_short"))
 
 
+def test_streamed_sums_stay_one_row_an_applicant(spark, sf0001, scratch_dir):
+    payments = spark.read.parquet(os.path.join(sf0001, "installments_payments.parquet"))
+    table, sums = os.path.join(scratch_dir, "installments_payments.parquet"), os.path.join(scratch_dir, "sums")
+    for part in range(3):
+        payments.filter(F.pmod(F.xxhash64(*payments.columns), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(table)
+    installments.run(spark, scratch_dir, sums, os.path.join(scratch_dir, "checkpoint"), max_files=1)
+    stored = KeyedTable(spark, sums, KEY)
+    rows = lambda df: sorted(map(tuple, df.select(KEY, "n_rows", "n_short").collect()))
+    assert len(stored.deliveries()) >= 3 and rows(stored.read()) == rows(installments.running_sums(payments))
+
+
 def test_importances_are_shares_of_the_models_gain(spark, trained):
     _, _, pipeline = explain.load_run(spark)
     shares = dict(zip(pipeline.stages[-2].selected_names(), pipeline.stages[-1].featureImportances.toArray()))
