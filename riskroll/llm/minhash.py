@@ -220,7 +220,7 @@ def _groups(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Da
 
     families = members.groupBy("root").agg(_blocks().alias("blocks"), F.min_by(F.struct("row_key", "node"), "node").alias("first"))
     families = written(families, "family-blocks")
-    members = written(members.join(families.select("root", "blocks"), "root").withColumn("own", _block_of("blocks")), "members")
+    members = written(members.join(sized(families.select("root", "blocks")), "root").withColumn("own", _block_of("blocks")), "members")
     own = members.select("row_key", "root", F.col("own").alias("i"), F.lit(0).alias("j"), "node")
     large = families.filter("blocks > 1")
     first = large.select("first.row_key", "root", every("blocks").alias("i"), F.lit(0).alias("j"), "first.node")
@@ -232,10 +232,11 @@ def _groups(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Da
     parted = written(members.filter("blocks > 1").join(sized(groups), "node", "left").withColumn("group", F.coalesce("group", "node")), "parted")
     largest = (parted.groupBy("root", "group").agg(F.count("*").alias("sets")).groupBy("root")
                .agg(F.max_by("group", F.struct("sets", "group")).alias("largest")))
-    rest = written(parted.join(largest, "root").filter("group <> largest").select("row_key", "root", "blocks", "node", "n"), "rest")
+    rest = written(parted.join(sized(written(largest, "largest-groups")), "root").filter("group <> largest").select("row_key", "root", "blocks", "node", "n"), "rest")
     if rest.isEmpty():
         return groups
     counts = written(rest.groupBy("root").agg(_blocks().alias("rest_blocks")), "rest-blocks")
+    counts = sized(counts)
     rest = rest.join(counts, "root").select("row_key", "root", every("blocks").alias("i"), _block_of("rest_blocks").alias("j"), "node")
     others = parted.join(counts, "root").select("row_key", "root", F.col("own").alias("i"), every("rest_blocks").alias("j"), "node")
     return components(near.unionByName(links(others.unionByName(rest).distinct()))).select("node", F.col("root").alias("group"))
