@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 
+from riskroll.operators import boosting
 from riskroll.operators.boosting import PenalisedBoostedTrees
 from riskroll.operators.models import prob_one
 
@@ -73,3 +74,20 @@ def test_one_class_and_no_rows(spark):
     assert set(chances(PenalisedBoostedTrees(rounds=5).fit(df), df)) == {(0.0,), (5.0,)}
     with pytest.raises(ValueError):
         PenalisedBoostedTrees().fit(df.limit(0))
+
+
+def test_earlier_trees_are_applied_once_for_each_new_tree(spark, monkeypatch):
+    applied, plain = spark.sparkContext.accumulator(0), boosting._scored
+
+    def counted(trees):
+        def run(block):
+            applied.add(len(trees))
+            return plain(trees)(block)
+
+        return run
+
+    monkeypatch.setattr(boosting, "_scored", counted)
+    rng = np.random.default_rng(4)
+    df = frame(spark, [(row.tolist(), int(row.sum() > 0), 1) for row in rng.normal(size=(200, 3))]).coalesce(1)
+    PenalisedBoostedTrees(rounds=4, depth=3, child_weight=0.1).fit(df)
+    assert applied.value == 0 + 1 + 2 + 3
