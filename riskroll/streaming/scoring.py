@@ -23,7 +23,11 @@ from riskroll.sources.tables import read_table, stream_table
 
 
 def frozen_history(spark: SparkSession, data_dir: str, path: str, store: RunStore) -> list:
-    """The history tables, aggregated and written when the stream first started."""
+    """The history tables, aggregated and written when the stream first started.
+
+    They are joined by a shuffle: their files are small for the number of applicants, so Spark would
+    take them for small tables and collect each one on the driver to send it to all executors.
+    """
     t = {n: read_table(spark, data_dir, n) for n in HISTORY_TABLES}
     blocks = credit.history_blocks(t["bureau"], t["bureau_balance"], t["previous_application"],
                                    t["pos_cash_balance"], t["installments_payments"])
@@ -32,7 +36,7 @@ def frozen_history(spark: SparkSession, data_dir: str, path: str, store: RunStor
         target = os.path.join(path, f"block{i}")
         if not store.exists(os.path.join(target, "_SUCCESS")):
             block.write.mode("overwrite").parquet(target)
-        frozen.append((spark.read.parquet(target), measures))
+        frozen.append((spark.read.parquet(target).hint("merge"), measures))
     return frozen
 
 

@@ -8,15 +8,21 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riskroll.operators import credit
 from riskroll.plans import explain, history, monitoring, scoring, training
 from riskroll.sources.keyed import KeyedTable
 from riskroll.sources.store import RunStore
+from riskroll.sources.tables import read_table
 from riskroll.streaming import installments
 from riskroll.streaming import scoring as stream_scoring
 
 KEY = "SK_ID_CURR"
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _close(a, b):
     return (a is None and b is None) or (a is not None and b is not None and a == pytest.approx(b, abs=1e-12))
 
@@ -37,6 +43,14 @@ def test_payment_stream_equals_batch_and_survives_restart(spark, data_root, scra
     assert again == streamed
 
 
+def test_stream_joins_stored_history_without_collecting_it(spark, sf0001, scratch_dir):
+    blocks = stream_scoring.frozen_history(spark, sf0001, os.path.join(scratch_dir, "history"), RunStore(spark))
+    applicants = read_table(spark, sf0001, "application_test")
+    features = credit.assemble(applicants, blocks, with_label=False, include_ratio=False)
+    assert "Broadcast" not in _plan(features) and _plan(features).count("SortMergeJoin") == len(blocks)
+    assert features.count() == applicants.count()
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
