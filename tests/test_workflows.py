@@ -95,6 +95,12 @@ def test_saved_pipeline_reloads_to_the_same_scores(spark, trained):
     assert r["n_rows"] > 0 and r["n_different"] == 0
 
 
+def test_reasons_join_labels_without_collecting_them(spark, trained):
+    reasons = explain.prediction_reasons(spark)
+    assert "Broadcast" not in _plan(reasons)
+    assert reasons.filter("rank = 1").count() == trained[1]["eval"]["n_rows"]
+
+
 def test_shap_values_add_up_to_the_model_log_odds(spark, trained):
     store, version, pipeline = explain.load_run(spark)
     shap = (explain.shap_values(spark).groupBy(KEY)
