@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from small_tables import frame, write_tables
 
+from riskroll.operators import credit as credit_recipe
 from riskroll.plans import history, profiling, refresh
 from riskroll.sources.keyed import KeyedTable
 from riskroll.sources.tables import read_tables
@@ -79,6 +80,15 @@ def test_months_of_a_credit(spark, folder):
         (10, -1, "Closed", 2), (12, -2, "Unknown", 0), (13, 0, "Active", 0), (14, -3, "Active", 1), (99, -4, "Closed", 0)]
 
 
+def test_latest_status_needs_no_sort(spark):
+    """The greatest status of the latest month is found in memory for one row per credit, not for all months."""
+    table = frame(spark, "bureau_balance", [*months(1, (-1, "C"), (-1, "D")), *months(2, (-1, "Z"), (-1, "X")), *months(3, (-1, None), (-1, "C"), (-2, "X")),
+                                            *months(4, (-8, "A"), (-8, "C")), *months(5, (-80, "C"), (-71, "X"), (-71, "5"))])
+    found = credit_recipe.bureau_month_status(table)
+    assert rows(found) == [(1, -1, "Active", 0), (2, -1, "Active", 0), (3, -1, "Closed", 0), (4, -8, "Closed", 0), (5, -71, "Unknown", 1)]
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clean_credits(spark, folder):
     assert rows(history.bureau_credits_clean(spark, folder)) == [
         (10, 1, "Closed", 2, -10, 0, 50.0, -7.0, 5.0), (11, 1, "Active", None, -2189, None, -3.0, -900.0, None),
